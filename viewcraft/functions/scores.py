@@ -76,9 +76,11 @@ def percentage(part, whole, places: int = 2) -> Column:
     return F.round(ratio, places).cast("double")
 
 
-def ratio_rounded(part, whole, places: int = 2) -> Column:
-    """``round(part / whole, places)`` for counts, exact decimal, null on 0."""
-    ratio = F.try_divide(col_of(part).cast("decimal(38,0)"), col_of(whole).cast("decimal(38,0)"))
+def ratio_rounded(part, whole, places: int = 2, exact_type: str = "decimal(38,0)") -> Column:
+    """``round(part / whole, places)`` in exact decimal arithmetic (halves
+    round up), null when ``whole`` is 0 or null.  ``exact_type`` is the
+    decimal type ``part`` is read as: whole numbers by default."""
+    ratio = F.try_divide(col_of(part).cast(exact_type), col_of(whole).cast("decimal(38,0)"))
     return F.round(ratio, places).cast("double")
 
 

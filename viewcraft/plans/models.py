@@ -304,7 +304,7 @@ def show_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) ->
         .withColumn("avg_views_per_viewer", scores.ratio_rounded("total_views", "unique_viewers"))
         .withColumn(
             "avg_watch_time_per_viewer",
-            F.round(F.try_divide(F.col("total_watch_time_minutes"), F.col("unique_viewers")), 2),
+            scores.ratio_rounded("total_watch_time_minutes", "unique_viewers", exact_type="decimal(38,9)"),
         )
         .withColumn("avg_daily_views", scores.ratio_rounded("total_views", "unique_watch_days"))
         .withColumn("days_since_last_view", F.datediff(as_of_date, F.to_date("last_watched_date")))
