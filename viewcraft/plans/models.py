@@ -57,7 +57,13 @@ def build_stg_sessions(raw: DataFrame, as_of=DEFAULT_AS_OF, binge_minutes: float
 
 # ---------------------------------------------------------- intermediate
 
-SESSION_ORDER = ("watch_date", "event_id", "created_at")
+# The contract order is (watch_date, event_id, created_at); the remaining
+# columns break ties between rows that agree on all three, so that running
+# and rolling values never depend on partitioning.
+SESSION_ORDER = (
+    "watch_date", "event_id", "created_at", "show_name", "watch_duration_minutes", "engagement_score",
+    "completion_rate",
+)
 
 
 def _user_sessions() -> Window:

@@ -22,19 +22,19 @@ win AS (
     SELECT
         *,
         sum(watch_duration_minutes) OVER (
-            PARTITION BY user_id ORDER BY watch_date, event_id, created_at
+            PARTITION BY user_id ORDER BY watch_date, event_id, created_at, show_name, watch_duration_minutes, engagement_score, completion_rate
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_watch_time,
-        row_number() OVER (PARTITION BY user_id ORDER BY watch_date, event_id, created_at) AS session_number,
+        row_number() OVER (PARTITION BY user_id ORDER BY watch_date, event_id, created_at, show_name, watch_duration_minutes, engagement_score, completion_rate) AS session_number,
         avg(engagement_score) OVER (
-            PARTITION BY user_id ORDER BY watch_date, event_id, created_at
+            PARTITION BY user_id ORDER BY watch_date, event_id, created_at, show_name, watch_duration_minutes, engagement_score, completion_rate
             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_engagement_7sessions,
         avg(watch_duration_minutes) OVER (
-            PARTITION BY user_id ORDER BY watch_date, event_id, created_at
+            PARTITION BY user_id ORDER BY watch_date, event_id, created_at, show_name, watch_duration_minutes, engagement_score, completion_rate
             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_duration_7sessions,
         sum(is_binge_session) OVER (
-            PARTITION BY user_id ORDER BY watch_date, event_id, created_at
+            PARTITION BY user_id ORDER BY watch_date, event_id, created_at, show_name, watch_duration_minutes, engagement_score, completion_rate
             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS binge_sessions_last_7,
-        lag(watch_date) OVER (PARTITION BY user_id ORDER BY watch_date, event_id, created_at)
+        lag(watch_date) OVER (PARTITION BY user_id ORDER BY watch_date, event_id, created_at, show_name, watch_duration_minutes, engagement_score, completion_rate)
             AS previous_session_date
     FROM stg
 ),
