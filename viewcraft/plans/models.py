@@ -174,9 +174,8 @@ def _tier(value: str, p70: str, p90: str, top: str, mid: str, low: str):
     )
 
 
-def user_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
-    """Everything the user dimension and user mart need, per user, from one
-    aggregation of the fact."""
+def user_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
+    """Per-user aggregated columns and the labels that need no global rank."""
     d7 = days_before_midnight(as_of, 7)
     d30 = days_before_midnight(as_of, 30)
     wd = F.col("watch_date")
@@ -221,6 +220,13 @@ def user_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) ->
     )
     if with_mart:
         per_user = per_user.withColumn("retention_status", scores.retention_status("days_since_last_watch"))
+    return per_user
+
+
+def user_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
+    """Everything the user dimension and user mart need, per user, from one
+    aggregation of the fact plus one ranking pass."""
+    per_user = user_aggregates(fact, as_of, with_mart)
     ranked = add_percent_ranks(
         per_user,
         "user_id",
