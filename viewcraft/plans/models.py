@@ -20,7 +20,7 @@ from viewcraft.functions import scores
 from viewcraft.functions.text import nan_to_null
 from viewcraft.functions.numeric import exact_avg, exact_sum
 from viewcraft.operators.ranks import add_percent_ranks
-from viewcraft.session import date_lit, days_before_midnight, ts_lit, use_utc, work_dir
+from viewcraft.session import date_lit, days_before_midnight, stable, ts_lit, use_utc, work_dir
 from viewcraft.settings import BINGE_MINUTES, DEFAULT_AS_OF
 from viewcraft.sources.tables import read_table
 
@@ -175,11 +175,18 @@ def _tier(value: str, p70: str, p90: str, top: str, mid: str, low: str):
 
 
 def user_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
-    """Per-user aggregated columns and the labels that need no global rank."""
+    """Per-user aggregated columns and the labels that need no global rank.
+
+    Distinct shows and distinct days are the sizes of collected sets: both
+    are bounded (by the show catalogue and the calendar), merge partially
+    before the shuffle, and avoid the row expansion of exact distinct
+    counts.  The show set is also the mart's full show list.
+    """
     d7 = days_before_midnight(as_of, 7)
     d30 = days_before_midnight(as_of, 30)
     wd = F.col("watch_date")
     minutes = F.col("watch_duration_minutes")
+    shows = F.collect_set("show_name")
     aggs = [
         F.count(F.lit(1)).alias("total_sessions"),
         exact_sum(minutes).alias("total_watch_time_minutes"),
@@ -189,8 +196,8 @@ def user_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True
         F.sum("is_binge_session").cast("long").alias("total_binge_sessions"),
         F.min(wd).alias("first_watch_date"),
         F.max(wd).alias("last_watch_date"),
-        F.count_distinct("show_name").alias("unique_shows_watched"),
-        F.count_distinct(F.to_date(wd)).alias("unique_watch_days"),
+        F.size(shows).cast("long").alias("unique_shows_watched"),
+        F.size(F.collect_set(F.to_date(wd))).cast("long").alias("unique_watch_days"),
         F.mode("watch_hour", deterministic=True).alias("most_common_watch_hour"),
         F.mode("day_name", deterministic=True).alias("most_common_watch_day"),
         F.max("engagement_segment").alias("current_engagement_segment"),
@@ -204,29 +211,31 @@ def user_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True
             exact_avg(F.when(wd >= d7, F.col("engagement_score"))).alias("engagement_last_7_days"),
             F.count_if(wd >= d30).alias("sessions_last_30_days"),
             exact_sum(F.when(wd >= d30, minutes)).alias("watch_time_last_30_days"),
-            F.array_sort(F.collect_set("show_name")).alias("top_shows"),
+            F.array_sort(shows).alias("top_shows"),
             exact_avg("rolling_avg_engagement_7sessions").alias("avg_rolling_engagement"),
             exact_avg("rolling_avg_duration_7sessions").alias("avg_rolling_duration"),
             exact_avg("binge_sessions_last_7").alias("avg_binge_sessions_per_week"),
         ]
     per_user = fact.groupBy("user_id").agg(*aggs)
-    as_of_date = date_lit(as_of)
-    per_user = (
-        per_user.withColumn("binge_session_ratio", scores.percentage("total_binge_sessions", "total_sessions"))
-        .withColumn("days_active", F.datediff(F.to_date("last_watch_date"), F.to_date("first_watch_date")))
-        .withColumn("days_since_last_watch", F.datediff(as_of_date, F.to_date("last_watch_date")))
-        .withColumn("activity_status", scores.activity_status("days_since_last_watch"))
-        .withColumn("engagement_level", scores.user_engagement_level("avg_engagement_score"))
-    )
+    idle = F.datediff(date_lit(as_of), F.to_date("last_watch_date"))
+    derived = [
+        scores.percentage("total_binge_sessions", "total_sessions").alias("binge_session_ratio"),
+        F.datediff(F.to_date("last_watch_date"), F.to_date("first_watch_date")).alias("days_active"),
+        idle.alias("days_since_last_watch"),
+        scores.activity_status(idle).alias("activity_status"),
+        scores.user_engagement_level("avg_engagement_score").alias("engagement_level"),
+    ]
     if with_mart:
-        per_user = per_user.withColumn("retention_status", scores.retention_status("days_since_last_watch"))
-    return per_user
+        derived.append(scores.retention_status(idle).alias("retention_status"))
+    return per_user.select("*", *derived)
 
 
 def user_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
     """Everything the user dimension and user mart need, per user, from one
-    aggregation of the fact plus one ranking pass."""
-    per_user = user_aggregates(fact, as_of, with_mart)
+    aggregation of the fact plus one ranking pass.  The per-user table is
+    checkpointed first: the ranking reads it several times, and the stored
+    copy keeps every read identical and the plan short."""
+    per_user = stable(user_aggregates(fact, as_of, with_mart))
     ranked = add_percent_ranks(
         per_user,
         "user_id",
@@ -274,18 +283,20 @@ SHOW_MART_COLUMNS = [
 ]
 
 
-def show_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
-    """Everything the show dimension and content mart need, per show, from
-    one aggregation of the fact.  Partial aggregation before the shuffle
-    keeps a show holding a large share of sessions from landing in one task
-    as raw rows."""
+def show_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
+    """Per-show aggregated columns and the labels that need no global rank.
+
+    Distinct viewers come from a (show, user) pre-aggregation: a show
+    watched by a large share of all users is then counted by many tasks
+    instead of collecting its viewers in one place.  Distinct watch days are
+    a collected set, bounded by the calendar.
+    """
     d7 = days_before_midnight(as_of, 7)
     d30 = days_before_midnight(as_of, 30)
     wd = F.col("watch_date")
     minutes = F.col("watch_duration_minutes")
     aggs = [
         F.count(F.lit(1)).alias("total_views"),
-        F.count_distinct("user_id").alias("unique_viewers"),
         exact_sum(minutes).alias("total_watch_time_minutes"),
         exact_avg(minutes).alias("avg_watch_duration"),
         exact_avg("engagement_score").alias("avg_engagement_score"),
@@ -293,43 +304,61 @@ def show_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) ->
         F.sum("is_binge_session").cast("long").alias("total_binge_sessions"),
         F.min(wd).alias("first_watched_date"),
         F.max(wd).alias("last_watched_date"),
-        F.count_distinct(F.to_date(wd)).alias("unique_watch_days"),
+        F.size(F.collect_set(F.to_date(wd))).cast("long").alias("unique_watch_days"),
         F.mode("watch_hour", deterministic=True).alias("most_common_watch_hour"),
         F.mode("day_name", deterministic=True).alias("most_common_watch_day"),
     ]
     if with_mart:
         aggs += [
             F.count_if(wd >= d7).alias("views_last_7_days"),
-            F.count_distinct(F.when(wd >= d7, F.col("user_id"))).alias("unique_viewers_last_7_days"),
             exact_avg(F.when(wd >= d7, F.col("engagement_score"))).alias("engagement_last_7_days"),
             F.count_if(wd >= d30).alias("views_last_30_days"),
-            F.count_distinct(F.when(wd >= d30, F.col("user_id"))).alias("unique_viewers_last_30_days"),
             exact_avg("rolling_avg_engagement_7sessions").alias("avg_viewer_engagement"),
             exact_avg("rolling_avg_duration_7sessions").alias("avg_viewer_duration"),
             exact_avg("binge_sessions_last_7").alias("avg_binge_sessions_per_viewer"),
         ]
     per_show = fact.groupBy("show_name").agg(*aggs)
-    as_of_date = date_lit(as_of)
-    per_show = (
-        per_show.withColumn("binge_session_ratio", scores.percentage("total_binge_sessions", "total_views"))
-        .withColumn("days_in_catalog", F.datediff(F.to_date("last_watched_date"), F.to_date("first_watched_date")))
-        .withColumn("avg_views_per_viewer", scores.ratio_rounded("total_views", "unique_viewers"))
-        .withColumn(
-            "avg_watch_time_per_viewer",
-            scores.ratio_rounded("total_watch_time_minutes", "unique_viewers", exact_type="decimal(38,9)"),
-        )
-        .withColumn("avg_daily_views", scores.ratio_rounded("total_views", "unique_watch_days"))
-        .withColumn("days_since_last_view", F.datediff(as_of_date, F.to_date("last_watched_date")))
-        .withColumn("engagement_level", scores.show_engagement_level("avg_engagement_score"))
-        .withColumn("binge_category", scores.binge_category("binge_session_ratio"))
-        .withColumn("trend_status", scores.trend_status("days_since_last_view"))
+    pairs = fact.groupBy("show_name", "user_id").agg(
+        F.max(wd >= d7).alias("_seen_7"), F.max(wd >= d30).alias("_seen_30")
     )
+    viewer_aggs = [F.count(F.lit(1)).alias("unique_viewers")]
     if with_mart:
-        per_show = (
-            per_show.withColumn("total_unique_viewers", F.col("unique_viewers"))
-            .withColumn("avg_sessions_per_viewer", scores.ratio_rounded("total_views", "unique_viewers"))
-            .withColumn("content_stickiness", scores.content_stickiness("avg_views_per_viewer"))
-        )
+        viewer_aggs += [
+            F.count_if("_seen_7").alias("unique_viewers_last_7_days"),
+            F.count_if("_seen_30").alias("unique_viewers_last_30_days"),
+        ]
+    viewers = pairs.groupBy("show_name").agg(*viewer_aggs)
+    per_show = per_show.join(viewers, "show_name")
+    idle = F.datediff(date_lit(as_of), F.to_date("last_watched_date"))
+    ratio = scores.percentage("total_binge_sessions", "total_views")
+    per_viewer = scores.ratio_rounded("total_views", "unique_viewers")
+    derived = [
+        ratio.alias("binge_session_ratio"),
+        F.datediff(F.to_date("last_watched_date"), F.to_date("first_watched_date")).alias("days_in_catalog"),
+        per_viewer.alias("avg_views_per_viewer"),
+        scores.ratio_rounded("total_watch_time_minutes", "unique_viewers", exact_type="decimal(38,9)").alias(
+            "avg_watch_time_per_viewer"
+        ),
+        scores.ratio_rounded("total_views", "unique_watch_days").alias("avg_daily_views"),
+        idle.alias("days_since_last_view"),
+        scores.show_engagement_level("avg_engagement_score").alias("engagement_level"),
+        scores.binge_category(ratio).alias("binge_category"),
+        scores.trend_status(idle).alias("trend_status"),
+    ]
+    if with_mart:
+        derived += [
+            F.col("unique_viewers").alias("total_unique_viewers"),
+            per_viewer.alias("avg_sessions_per_viewer"),
+            scores.content_stickiness(per_viewer).alias("content_stickiness"),
+        ]
+    return per_show.select("*", *derived)
+
+
+def show_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
+    """Everything the show dimension and content mart need, per show: one
+    aggregation of the fact, the viewer pre-aggregation and one ranking
+    pass over the checkpointed per-show table."""
+    per_show = stable(show_aggregates(fact, as_of, with_mart))
     ranked = add_percent_ranks(
         per_show,
         "show_name",

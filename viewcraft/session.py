@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcraft.settings import DEFAULT_AS_OF
@@ -88,3 +88,15 @@ def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the session's shared checkpoint folder.
+
+    Used before a table is read several times in one plan: every read then
+    sees the same stored rows, and the plan downstream starts from the
+    stored copy.  The checkpoint is written to reliable storage, so a lost
+    executor does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
