@@ -98,6 +98,9 @@ def blended_engagement(minutes, completion, places: int = 3) -> Column:
     """``round(0.6 * minutes / 180 + 0.4 * completion, 3)``, half away from
     zero; null when either input is null or NaN."""
     m, c = col_of(minutes), col_of(completion)
-    raw = F.lit(0.6) * m / F.lit(180.0) + F.lit(0.4) * c
     bad = m.isNull() | c.isNull() | F.isnan(m) | F.isnan(c)
-    return F.when(bad, F.lit(None).cast("double")).otherwise(F.round(raw, places))
+    # 0.6 * m / 180 + 0.4 * c = (m + 120 c) / 300, evaluated in decimal
+    # arithmetic so that exact halves round away from zero.
+    numerator = m.try_cast("decimal(18,4)") + F.lit(120) * c.try_cast("decimal(18,6)")
+    exact = numerator / F.lit(300).cast("decimal(3,0)")
+    return F.when(bad, F.lit(None).cast("double")).otherwise(F.round(exact, places).cast("double"))

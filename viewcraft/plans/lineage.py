@@ -59,8 +59,9 @@ def lineage_summary(spark: SparkSession, data_dir: str, export_dir: str | None =
         read_table(spark, data_dir, "lineage_sources"), read_table(spark, data_dir, "lineage_steps")
     )
     target = export_dir or work_dir(spark, "lineage_summary")
-    summary.write.mode("overwrite").json(target)
-    return spark.read.schema(summary.schema).json(target)
+    fmt = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    summary.write.mode("overwrite").option("timestampNTZFormat", fmt).json(target)
+    return spark.read.schema(summary.schema).option("timestampNTZFormat", fmt).json(target)
 
 
 # ------------------------------------------------------------ compliance
