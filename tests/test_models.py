@@ -145,3 +145,17 @@ def test_model_build_writes_every_model(spark, small_dir, tmp_path):
     )
     again = models.model_build(spark, small_dir, out_dir=str(tmp_path / "star"))
     assert {r.model: r.row_count for r in again.collect()} == {m: c for m, (_, c) in counts.items()}
+
+
+def test_sliced_windows_match_ordinary_windows(spark, mid_dir):
+    stg = models.stg_sessions(spark, mid_dir)
+    # Every user with more than 100 sessions goes through range slices.
+    sliced = models.add_session_windows(stg, hot_rows=100)
+    plain = models.add_session_windows(stg)
+    cols = ["cumulative_watch_time", "session_number", "rolling_avg_engagement_7sessions",
+            "rolling_avg_duration_7sessions", "binge_sessions_last_7", "previous_session_date"]
+    key = ["user_id", *models.SESSION_ORDER]
+    a = sliced.select(*key, *cols).exceptAll(plain.select(*key, *cols))
+    b = plain.select(*key, *cols).exceptAll(sliced.select(*key, *cols))
+    assert a.count() == 0 and b.count() == 0
+    assert stg.groupBy("user_id").count().where("count > 100").count() > 0

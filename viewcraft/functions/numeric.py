@@ -3,7 +3,7 @@
 Double sums depend on the order rows are added, and that order changes from
 run to run after a shuffle.  Summing in decimal arithmetic gives the same
 result every time, so values that are later ranked, compared with cut points
-or joined on are stable.  Values are kept to nine decimal places.
+or joined on are stable.  Values are kept to six decimal places (the inputs carry at most four).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewcraft.functions.text import col_of
 
-EXACT = "decimal(38,9)"
+EXACT = "decimal(38,6)"
 
 
 def exact_sum(c) -> Column:

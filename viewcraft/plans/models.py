@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from viewcraft.functions import calendar as cal
 from viewcraft.functions import scores
 from viewcraft.functions.text import nan_to_null
-from viewcraft.functions.numeric import exact_avg, exact_sum
+from viewcraft.functions.numeric import EXACT, exact_avg, exact_sum
 from viewcraft.operators.ranks import add_percent_ranks
 from viewcraft.session import date_lit, days_before_midnight, stable, ts_lit, use_utc, work_dir
 from viewcraft.settings import BINGE_MINUTES, DEFAULT_AS_OF
@@ -70,24 +70,134 @@ def _user_sessions() -> Window:
     return Window.partitionBy("user_id").orderBy(*SESSION_ORDER)
 
 
-def add_session_windows(stg: DataFrame, rolling_rows: int = 7) -> DataFrame:
-    """Per-user running and rolling columns over sessions in time order.
+# A user with more sessions than this is windowed in range slices, so that
+# no task orders more than about this many of one user's sessions.
+HOT_USER_ROWS = 2_000_000
 
-    All windows share one partitioning and ordering, so Spark plans a single
-    exchange and sort for them.
-    """
+
+def _dec(c: str):
+    return F.col(c).try_cast(EXACT)
+
+
+def _ordinary_windows(stg: DataFrame, rolling_rows: int) -> DataFrame:
+    """Running and rolling columns with one window per user."""
     w = _user_sessions()
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rolling = w.rowsBetween(-(rolling_rows - 1), Window.currentRow)
-    prev = F.lag("watch_date").over(w)
-    return (
-        stg.withColumn("cumulative_watch_time", F.sum("watch_duration_minutes").over(running))
-        .withColumn("session_number", F.row_number().over(w).cast("long"))
-        .withColumn("rolling_avg_engagement_7sessions", F.avg("engagement_score").over(rolling))
-        .withColumn("rolling_avg_duration_7sessions", F.avg("watch_duration_minutes").over(rolling))
-        .withColumn("binge_sessions_last_7", F.sum("is_binge_session").over(rolling).cast("long"))
-        .withColumn("previous_session_date", prev)
+    count = F.count(F.lit(1)).over(rolling)
+    return stg.select(
+        "*",
+        F.sum(_dec("watch_duration_minutes")).over(running).cast("double").alias("cumulative_watch_time"),
+        F.row_number().over(w).cast("long").alias("session_number"),
+        (F.sum(_dec("engagement_score")).over(rolling) / count).cast("double").alias(
+            "rolling_avg_engagement_7sessions"
+        ),
+        (F.sum(_dec("watch_duration_minutes")).over(rolling) / count).cast("double").alias(
+            "rolling_avg_duration_7sessions"
+        ),
+        F.sum("is_binge_session").over(rolling).cast("long").alias("binge_sessions_last_7"),
+        F.lag("watch_date").over(w).alias("previous_session_date"),
+    )
+
+
+def _sliced_windows(stg: DataFrame, rolling_rows: int, num_parts: int | None = None) -> DataFrame:
+    """The same columns for users too large for one task.
+
+    Rows are range-partitioned on (user, session order), so one user's
+    sessions spread over consecutive slices.  Each slice windows its own
+    rows; a small table with one row per (slice, user) then carries, from
+    all earlier slices of the user, the session count, the minutes total and
+    the last ``rolling_rows - 1`` sessions (the halo), which complete the
+    running values, the rolling frames and the previous session.
+    """
+    halo = rolling_rows - 1
+    parts = int(num_parts or stg.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = stg.repartitionByRange(parts, "user_id", *SESSION_ORDER).withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part", "user_id").orderBy(*SESSION_ORDER)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rolling = w.rowsBetween(-halo, Window.currentRow)
+    local = ranged.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy("_part", "user_id")).alias("_n"),
+        F.sum(_dec("watch_duration_minutes")).over(running).alias("_cum"),
+        F.sum(_dec("engagement_score")).over(rolling).alias("_rs_e"),
+        F.sum(_dec("watch_duration_minutes")).over(rolling).alias("_rs_m"),
+        F.sum("is_binge_session").over(rolling).alias("_rs_b"),
+        F.count(F.lit(1)).over(rolling).alias("_rc"),
+        F.lag("watch_date").over(w).alias("_prev"),
     )
+    # One row per (slice, user) with at most ``halo`` trailing sessions.
+    tails = local.where(F.col("_rn") > F.col("_n") - halo).groupBy("_part", "user_id").agg(
+        F.max("_n").alias("_cnt"),
+        F.max_by("_cum", "_rn").alias("_total"),
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    F.col("_rn").alias("rn"),
+                    _dec("watch_duration_minutes").alias("m"),
+                    _dec("engagement_score").alias("e"),
+                    F.col("is_binge_session").alias("b"),
+                    F.col("watch_date").alias("d"),
+                )
+            )
+        ).alias("_tail"),
+    )
+    earlier = Window.partitionBy("user_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    gathered = F.flatten(F.collect_list("_tail").over(earlier))
+    incoming = tails.select(
+        "_part",
+        "user_id",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_cnt_before"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(EXACT)).alias("_total_before"),
+        gathered.alias("_earlier"),
+    ).select(
+        "_part",
+        "user_id",
+        "_cnt_before",
+        "_total_before",
+        F.slice("_earlier", F.greatest(F.size("_earlier") - halo + 1, F.lit(1)), halo).alias("_halo"),
+    )
+    # ``incoming`` has one row per (slice, user) of the large users only.
+    joined = local.join(F.broadcast(incoming), ["_part", "user_id"])
+    take = F.least(F.greatest(F.lit(rolling_rows) - F.col("_rn"), F.lit(0)), F.size("_halo"))
+    extra = F.when(take > 0, F.slice("_halo", F.size("_halo") - take + 1, take)).otherwise(F.slice("_halo", 1, 0))
+    zero = F.lit(0).cast(EXACT)
+
+    def total(field: str):
+        return F.aggregate(extra, zero, lambda acc, x: (acc + x[field]).cast(EXACT))
+
+    count = F.col("_rc") + F.size(extra)
+    return joined.select(
+        *stg.columns,
+        (F.col("_cum") + F.col("_total_before")).cast("double").alias("cumulative_watch_time"),
+        (F.col("_rn") + F.col("_cnt_before")).cast("long").alias("session_number"),
+        ((F.col("_rs_e") + total("e")).cast(EXACT) / count).cast("double").alias("rolling_avg_engagement_7sessions"),
+        ((F.col("_rs_m") + total("m")).cast(EXACT) / count).cast("double").alias("rolling_avg_duration_7sessions"),
+        (F.col("_rs_b") + F.aggregate(extra, F.lit(0).cast("long"), lambda acc, x: acc + x["b"])).cast("long").alias(
+            "binge_sessions_last_7"
+        ),
+        F.when(F.col("_rn") == 1, F.try_element_at("_halo", F.lit(-1))["d"]).otherwise(F.col("_prev")).alias(
+            "previous_session_date"
+        ),
+    )
+
+
+def add_session_windows(stg: DataFrame, rolling_rows: int = 7, hot_rows: int = HOT_USER_ROWS) -> DataFrame:
+    """Per-user running and rolling columns over sessions in time order.
+
+    Users with at most ``hot_rows`` sessions (almost all) are windowed in one
+    pass per user; the few larger ones, found by a per-user count, are
+    windowed in range slices.  Their list is broadcast: it holds at most
+    (rows / ``hot_rows``) users.
+    """
+    hot = stg.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select("user_id")
+    if hot.count() == 0:
+        return _ordinary_windows(stg, rolling_rows)
+    marked = F.broadcast(hot)
+    ordinary = _ordinary_windows(stg.join(marked, "user_id", "left_anti"), rolling_rows)
+    sliced = _sliced_windows(stg.join(marked, "user_id", "left_semi"), rolling_rows)
+    return ordinary.unionByName(sliced)
 
 
 def build_user_engagement(stg: DataFrame) -> DataFrame:
