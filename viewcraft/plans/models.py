@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from viewcraft.functions import calendar as cal
 from viewcraft.functions import scores
 from viewcraft.functions.text import nan_to_null
-from viewcraft.functions.numeric import EXACT, exact_avg, exact_sum
+from viewcraft.functions.numeric import exact_avg, exact_sum
 from viewcraft.operators.ranks import add_percent_ranks
 from viewcraft.session import date_lit, days_before_midnight, stable, ts_lit, use_utc, work_dir
 from viewcraft.settings import BINGE_MINUTES, DEFAULT_AS_OF
@@ -75,8 +75,19 @@ def _user_sessions() -> Window:
 HOT_USER_ROWS = 2_000_000
 
 
+# Window sums run on values scaled to integers (six decimal places): exact,
+# independent of the order rows are added, and cheap in sliding frames.  A
+# single user's running total stays far below the range of a long.
+SCALE = 1_000_000
+
+
 def _dec(c: str):
-    return F.col(c).try_cast(EXACT)
+    return F.rint(F.col(c) * F.lit(SCALE)).cast("long")
+
+
+def _unscaled(total, count=None):
+    divisor = F.lit(float(SCALE)) if count is None else count.cast("double") * F.lit(float(SCALE))
+    return total.cast("double") / divisor
 
 
 def _ordinary_windows(stg: DataFrame, rolling_rows: int) -> DataFrame:
@@ -87,14 +98,10 @@ def _ordinary_windows(stg: DataFrame, rolling_rows: int) -> DataFrame:
     count = F.count(F.lit(1)).over(rolling)
     return stg.select(
         "*",
-        F.sum(_dec("watch_duration_minutes")).over(running).cast("double").alias("cumulative_watch_time"),
+        _unscaled(F.sum(_dec("watch_duration_minutes")).over(running)).alias("cumulative_watch_time"),
         F.row_number().over(w).cast("long").alias("session_number"),
-        (F.sum(_dec("engagement_score")).over(rolling) / count).cast("double").alias(
-            "rolling_avg_engagement_7sessions"
-        ),
-        (F.sum(_dec("watch_duration_minutes")).over(rolling) / count).cast("double").alias(
-            "rolling_avg_duration_7sessions"
-        ),
+        _unscaled(F.sum(_dec("engagement_score")).over(rolling), count).alias("rolling_avg_engagement_7sessions"),
+        _unscaled(F.sum(_dec("watch_duration_minutes")).over(rolling), count).alias("rolling_avg_duration_7sessions"),
         F.sum("is_binge_session").over(rolling).cast("long").alias("binge_sessions_last_7"),
         F.lag("watch_date").over(w).alias("previous_session_date"),
     )
@@ -149,7 +156,7 @@ def _sliced_windows(stg: DataFrame, rolling_rows: int, num_parts: int | None = N
         "_part",
         "user_id",
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_cnt_before"),
-        F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(EXACT)).alias("_total_before"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast("long")).alias("_total_before"),
         gathered.alias("_earlier"),
     ).select(
         "_part",
@@ -162,18 +169,18 @@ def _sliced_windows(stg: DataFrame, rolling_rows: int, num_parts: int | None = N
     joined = local.join(F.broadcast(incoming), ["_part", "user_id"])
     take = F.least(F.greatest(F.lit(rolling_rows) - F.col("_rn"), F.lit(0)), F.size("_halo"))
     extra = F.when(take > 0, F.slice("_halo", F.size("_halo") - take + 1, take)).otherwise(F.slice("_halo", 1, 0))
-    zero = F.lit(0).cast(EXACT)
+    zero = F.lit(0).cast("long")
 
     def total(field: str):
-        return F.aggregate(extra, zero, lambda acc, x: (acc + x[field]).cast(EXACT))
+        return F.aggregate(extra, zero, lambda acc, x: acc + x[field])
 
     count = F.col("_rc") + F.size(extra)
     return joined.select(
         *stg.columns,
-        (F.col("_cum") + F.col("_total_before")).cast("double").alias("cumulative_watch_time"),
+        _unscaled(F.col("_cum") + F.col("_total_before")).alias("cumulative_watch_time"),
         (F.col("_rn") + F.col("_cnt_before")).cast("long").alias("session_number"),
-        ((F.col("_rs_e") + total("e")).cast(EXACT) / count).cast("double").alias("rolling_avg_engagement_7sessions"),
-        ((F.col("_rs_m") + total("m")).cast(EXACT) / count).cast("double").alias("rolling_avg_duration_7sessions"),
+        _unscaled(F.col("_rs_e") + total("e"), count).alias("rolling_avg_engagement_7sessions"),
+        _unscaled(F.col("_rs_m") + total("m"), count).alias("rolling_avg_duration_7sessions"),
         (F.col("_rs_b") + F.aggregate(extra, F.lit(0).cast("long"), lambda acc, x: acc + x["b"])).cast("long").alias(
             "binge_sessions_last_7"
         ),
@@ -191,6 +198,10 @@ def add_session_windows(stg: DataFrame, rolling_rows: int = 7, hot_rows: int = H
     windowed in range slices.  Their list is broadcast: it holds at most
     (rows / ``hot_rows``) users.
     """
+    # A table of at most ``hot_rows`` rows cannot hold a large user; the
+    # limited count stops reading once it has seen more rows than that.
+    if stg.limit(hot_rows + 1).count() <= hot_rows:
+        return _ordinary_windows(stg, rolling_rows)
     hot = stg.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select("user_id")
     if hot.count() == 0:
         return _ordinary_windows(stg, rolling_rows)
