@@ -12,6 +12,9 @@ unpartitioned window.
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +23,9 @@ from viewcraft.functions import scores
 from viewcraft.functions.text import nan_to_null
 from viewcraft.functions.numeric import exact_avg, exact_sum
 from viewcraft.operators.ranks import add_percent_ranks
-from viewcraft.session import date_lit, days_before_midnight, stable, ts_lit, use_utc, work_dir
+from viewcraft.session import as_text, date_lit, days_before_midnight, stored, ts_lit, use_utc, work_dir
 from viewcraft.settings import BINGE_MINUTES, DEFAULT_AS_OF
-from viewcraft.sources.tables import read_table
+from viewcraft.sources.tables import read_table, table_path
 
 # ---------------------------------------------------------------- staging
 
@@ -354,9 +357,9 @@ def user_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True
 def user_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
     """Everything the user dimension and user mart need, per user, from one
     aggregation of the fact plus one ranking pass.  The per-user table is
-    checkpointed first: the ranking reads it several times, and the stored
-    copy keeps every read identical and the plan short."""
-    per_user = stable(user_aggregates(fact, as_of, with_mart))
+    stored first: the ranking reads it several times, and the stored copy
+    keeps every read identical and the plan short."""
+    per_user, rows = stored(user_aggregates(fact, as_of, with_mart), "user_rollup")
     ranked = add_percent_ranks(
         per_user,
         "user_id",
@@ -366,6 +369,7 @@ def user_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) ->
             ("binge_session_ratio", "binge_percentile"),
         ],
         percentiles=[("total_watch_time_minutes", 0.7, "_p70"), ("total_watch_time_minutes", 0.9, "_p90")],
+        known_rows=rows,
     )
     return ranked.withColumn(
         "watch_intensity",
@@ -478,8 +482,8 @@ def show_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True
 def show_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
     """Everything the show dimension and content mart need, per show: one
     aggregation of the fact, the viewer pre-aggregation and one ranking
-    pass over the checkpointed per-show table."""
-    per_show = stable(show_aggregates(fact, as_of, with_mart))
+    pass over the stored per-show table."""
+    per_show, rows = stored(show_aggregates(fact, as_of, with_mart), "show_rollup")
     ranked = add_percent_ranks(
         per_show,
         "show_name",
@@ -489,6 +493,7 @@ def show_rollup(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) ->
             ("binge_session_ratio", "binge_percentile"),
         ],
         percentiles=[("total_views", 0.7, "_p70"), ("total_views", 0.9, "_p90")],
+        known_rows=rows,
     )
     return ranked.withColumn(
         "popularity_category", _tier("total_views", "_p70", "_p90", "Blockbuster", "Hit", "Regular")
@@ -511,9 +516,43 @@ def raw_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_sessions")
 
 
+# Stored facts of this process: (application, input snapshot, as_of) -> folder.
+_STORED_FACTS: dict[tuple, str] = {}
+
+
+def _snapshot(path: str) -> tuple | None:
+    """Identity of a local input (file names, sizes and modification times);
+    None for inputs on other file systems."""
+    if "://" in path or not os.path.exists(path):
+        return None
+    files = [path] if os.path.isfile(path) else sorted(
+        os.path.join(root, f) for root, _, names in os.walk(path) for f in names
+    )
+    return tuple((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files)
+
+
 def fact_from_raw(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The session fact computed from the raw table (no stored model)."""
-    return build_fact_sessions(build_stg_sessions(raw_sessions(spark, data_dir), as_of))
+    """The session fact of the raw table, built once per input snapshot.
+
+    The first call writes the fact to the shared checkpoint folder; later
+    calls for the same unchanged input and ``as_of`` read the stored fact,
+    as models downstream of a materialised fact table do.  Inputs whose
+    files cannot be listed locally are rebuilt every time.
+    """
+    snap = _snapshot(table_path(data_dir, "watch_sessions"))
+    key = None if snap is None else (spark.sparkContext.applicationId, snap, as_text(as_of))
+    if key is not None and key in _STORED_FACTS:
+        try:
+            return spark.read.parquet(_STORED_FACTS[key]).select(*FACT_COLUMNS)
+        except AnalysisException:
+            _STORED_FACTS.pop(key, None)
+    fact = build_fact_sessions(build_stg_sessions(raw_sessions(spark, data_dir), as_of))
+    if key is None:
+        return fact
+    path = work_dir(spark, "fact")
+    fact.write.mode("overwrite").parquet(path)
+    _STORED_FACTS[key] = path
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
 def stg_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -571,9 +610,7 @@ def write_models(spark: SparkSession, raw: DataFrame, out_dir: str, as_of=DEFAUL
     The two views are registered as temporary views; the five tables are
     written as Parquet under ``out_dir`` (each replaced in full) and
     registered as views over the written files, so later models read the
-    stored fact rather than recomputing its windows.  The fact is range
-    partitioned and sorted on (watch_date, user_id) when written, which
-    clusters files for date-range and user lookups.
+    stored fact rather than recomputing its windows.
     """
     stg = build_stg_sessions(raw, as_of)
     stg.createOrReplaceTempView("stg_sessions")
@@ -585,16 +622,20 @@ def write_models(spark: SparkSession, raw: DataFrame, out_dir: str, as_of=DEFAUL
         "user_engagement": spark.table("user_engagement"),
     }
 
-    def write(name: str, df: DataFrame) -> DataFrame:
+    def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        stored.createOrReplaceTempView(name)
-        models[name] = stored
-        return stored
-
-    fact = build_fact_sessions(spark.table("stg_sessions"))
-    fact = fact.repartitionByRange("watch_date", "user_id").sortWithinPartitions("watch_date", "user_id")
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        table = spark.read.parquet(path).select(*df.columns)
+        table.createOrReplaceTempView(name)
+        models[name] = table
+        return table
+
+    # The fact is clustered by watch date and user: each file's rows are
+    # sorted by (watch_date, user_id), so row-group statistics let date and
+    # user filters skip most of a file.  Sorting within the partitions the
+    # window already produced avoids a second shuffle and a sampling pass
+    # over the windowed rows.
+    fact = build_fact_sessions(spark.table("stg_sessions")).sortWithinPartitions("watch_date", "user_id")
     fact = write("fact_sessions", fact)
 
     users = user_rollup(fact, as_of, with_mart=True).persist()

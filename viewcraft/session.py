@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from viewcraft.settings import DEFAULT_AS_OF
@@ -90,13 +90,22 @@ def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return path
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the session's shared checkpoint folder.
+def stored(df: DataFrame, name: str = "stable") -> tuple[DataFrame, int]:
+    """Write ``df`` as a Parquet table in a fresh folder under the shared
+    checkpoint folder and read it back; also return its row count.
 
     Used before a table is read several times in one plan: every read then
-    sees the same stored rows, and the plan downstream starts from the
-    stored copy.  The checkpoint is written to reliable storage, so a lost
-    executor does not lose it.
+    sees the same stored rows, the plan downstream starts from the stored
+    copy, and a lost executor cannot lose it.  The row count is observed
+    while writing, so it costs no extra pass.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    seen = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), int(seen.get["rows"])
+
+
+def stable(df: DataFrame, name: str = "stable") -> DataFrame:
+    """``df`` stored in the shared checkpoint folder (see :func:`stored`)."""
+    return stored(df, name)[0]
