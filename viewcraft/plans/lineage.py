@@ -186,28 +186,6 @@ INPUT_TABLES = (
 )
 
 
-def _footer_stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for pdf in batches:
-        rows, groups = [], []
-        for uri in pdf["file_path"]:
-            fs, path = pafs.FileSystem.from_uri(uri)
-            with fs.open_input_file(path) as fh:
-                meta = pq.ParquetFile(fh).metadata
-            rows.append(meta.num_rows)
-            groups.append(meta.num_row_groups)
-        yield pd.DataFrame(
-            {
-                "table_name": pdf["table_name"],
-                "file_name": pdf["file_path"].map(lambda p: p.rstrip("/").rsplit("/", 1)[-1]),
-                "row_count": pd.Series(rows, dtype="int64"),
-                "row_groups": pd.Series(groups, dtype="int32"),
-            }
-        )
-
-
 def file_inventory(spark: SparkSession, data_dir: str, tables: Sequence[str] = INPUT_TABLES) -> DataFrame:
     """One row per data file of the input tables with the rows and row groups
     recorded in its footer.  File names come from the tables' file listings;
@@ -217,8 +195,30 @@ def file_inventory(spark: SparkSession, data_dir: str, tables: Sequence[str] = I
         if os.path.exists(table_path(data_dir, name)) or "://" in data_dir:
             for f in read_table(spark, data_dir, name).inputFiles():
                 listed.append((name, f))
+    # Defined here so that it is shipped to the Python workers by value.
+    def footer_stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        for pdf in batches:
+            rows, groups = [], []
+            for uri in pdf["file_path"]:
+                fs, path = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_file(path) as fh:
+                    meta = pq.ParquetFile(fh).metadata
+                rows.append(meta.num_rows)
+                groups.append(meta.num_row_groups)
+            yield pd.DataFrame(
+                {
+                    "table_name": pdf["table_name"],
+                    "file_name": pdf["file_path"].map(lambda p: p.rstrip("/").rsplit("/", 1)[-1]),
+                    "row_count": pd.Series(rows, dtype="int64"),
+                    "row_groups": pd.Series(groups, dtype="int32"),
+                }
+            )
+
     files = spark.createDataFrame(listed, "table_name string, file_path string")
     parts = max(1, min(len(listed), int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
     return files.repartition(parts).mapInPandas(
-        _footer_stats, "table_name string, file_name string, row_count long, row_groups int"
+        footer_stats, "table_name string, file_name string, row_count long, row_groups int"
     )
