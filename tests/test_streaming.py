@@ -38,3 +38,21 @@ def test_rate_audit_restart_does_not_double_count(spark, small_dir, tmp_path):
     first = {tuple(r) for r in requests.stream_rate_audit(spark, small_dir, out_dir=out).collect()}
     second = {tuple(r) for r in requests.stream_rate_audit(spark, small_dir, out_dir=out).collect()}
     assert first == second and len(first) > 0
+
+
+def test_continuous_stream_start_status_stop(spark, small_dir, tmp_path):
+    out = str(tmp_path / "live")
+    stream = events.WatchEventStream(spark, events.table_stream(spark, small_dir, "watch_events"), out)
+    stream.start(processing_time="1 second")
+    try:
+        for q in stream.queries.values():
+            q.processAllAvailable()
+        status = stream.status()
+        assert set(status) == {"parse", "facts"} and all(s["active"] for s in status.values())
+        stream.queries["facts"].processAllAvailable()
+        facts = stream.facts().count()
+    finally:
+        stream.stop()
+    assert not any(q.isActive for q in stream.queries.values())
+    raw = spark.read.parquet(f"{small_dir}/watch_events.parquet").dropDuplicates(["msg_partition", "msg_offset"])
+    assert facts + stream.dead_letters().count() == raw.count()
