@@ -75,3 +75,22 @@ def test_offset_gaps_and_repeats(spark):
     df = spark.createDataFrame(rows, "msg_partition int, msg_offset long")
     got = sorted(tuple(r) for r in build_stream_offset_gaps(df).collect())
     assert got == [(0, 2, 5, 2), (0, 6, 6, -2), (0, 6, 9, 2)]
+
+
+def test_table_level_checks(spark):
+    df = _table(spark)
+    got = {r.check: r.failures for r in ck.run_checks(df, [
+        ck.at_least_one_check("some_names", "name"), ck.not_constant_check("varied_x", "x"),
+    ]).collect()}
+    assert got == {"some_names": 0, "varied_x": 0}
+    found = {(r.value, r.problem) for r in ck.distinct_set_violations(df, "name", ["a", "b", "c"], "equal").collect()}
+    assert found == {(None, "unexpected"), ("", "unexpected"), ("c", "missing")}
+    assert ck.most_common_violations(df, "id", [3]).count() == 0
+    assert ck.most_common_violations(df, "id", [1]).count() == 1
+    parent = spark.createDataFrame([(1,), (2,)], "pid long")
+    assert ck.relationship_violations(df, "id", parent, "pid").count() == 2
+    assert ck.sum_total_violations(df, ["x"], 2029.0).count() == 0
+    other = df.where("id < 3")
+    assert ck.reconcile_violations(df, other, F.count(F.lit(1)), group=["id"]).count() == 1
+    assert ck.row_count_violations(df, other).count() == 1
+    assert ck.row_count_violations(other, df, fewer=True).count() == 0

@@ -281,3 +281,93 @@ def run_checks(df: DataFrame, checks: Sequence[object]) -> DataFrame:
     return ordered.select("check", "failures", "passed").withColumn(
         "_order", F.coalesce(*[F.when(F.col("check") == n, F.lit(i)) for n, i in order.items()])
     ).orderBy("_order").drop("_order")
+
+
+# ------------------------------------------------- table-level checks
+
+
+def at_least_one_check(name, c) -> StatCheck:
+    """The column holds at least one non-null value."""
+    return StatCheck(name, F.count(col_of(c)), 1, None)
+
+
+def not_constant_check(name, c) -> StatCheck:
+    """The column holds more than one distinct non-null value."""
+    return StatCheck(name, F.count_distinct(col_of(c)), 2, None)
+
+
+def distinct_set_violations(df: DataFrame, column: str, value_set, mode: str = "subset") -> DataFrame:
+    """Distinct values compared with ``value_set``: with ``mode`` 'subset'
+    the values not in the set (a null counts), with 'superset' the set
+    members never seen, with 'equal' both.  Columns ``value`` and
+    ``problem``."""
+    spark = df.sparkSession
+    values = df.select(F.col(column).cast("string").alias("value")).distinct()
+    expected = spark.createDataFrame([(str(v),) for v in value_set], "value string")
+    parts = []
+    if mode in ("subset", "equal"):
+        parts.append(
+            values.join(F.broadcast(expected), values["value"].eqNullSafe(expected["value"]), "left_anti")
+            .select("value", F.lit("unexpected").alias("problem"))
+        )
+    if mode in ("superset", "equal"):
+        parts.append(expected.join(values, "value", "left_anti").select("value", F.lit("missing").alias("problem")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def most_common_violations(df: DataFrame, column: str, value_set, top_n: int = 1) -> DataFrame:
+    """The value ranked exactly ``top_n`` by frequency (ties by value) when it
+    is not in ``value_set``; empty when it is."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = counts.orderBy(F.col("_n").desc(), F.col(column).asc()).offset(int(top_n) - 1).limit(1)
+    return ranked.where(~F.col(column).isin(list(value_set))).select(F.col(column).alias("value"), F.col("_n").alias("rows"))
+
+
+def relationship_violations(
+    child: DataFrame, column: str, parent: DataFrame, field: str,
+    child_condition: Column | None = None, parent_condition: Column | None = None,
+) -> DataFrame:
+    """Non-null child keys with no parent row of equal key, after filtering both sides."""
+    c = child if child_condition is None else child.where(child_condition)
+    p = parent if parent_condition is None else parent.where(parent_condition)
+    keys = p.select(F.col(field).alias("_key")).distinct()
+    return c.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_key"), "left_anti")
+
+
+def sum_total_violations(df: DataFrame, columns, total: float, group=()) -> DataFrame:
+    """Groups (or the table) whose column sums do not add up to ``total``."""
+    summed = sum((F.coalesce(F.sum(c), F.lit(0)) for c in columns), F.lit(0))
+    agg = (df.groupBy(*group) if group else df).agg(summed.alias("sum_total"))
+    return agg.where(F.col("sum_total") != F.lit(total))
+
+
+def reconcile_violations(
+    a: DataFrame, b: DataFrame, expression: Column, compare_expression: Column | None = None, group=(),
+    tolerance: float = 0.0, tolerance_percent: float | None = None, factor: float = 1.0,
+) -> DataFrame:
+    """Groups where an aggregate of ``a`` differs from the same (or
+    ``compare_expression``) aggregate of ``b`` times ``factor``; a group
+    missing on one side counts as 0 there."""
+    group = list(group)
+    left = (a.groupBy(*group) if group else a).agg(expression.alias("a_value"))
+    right = (b.groupBy(*group) if group else b).agg((compare_expression or expression).alias("b_value"))
+    joined = left.join(right, group, "full") if group else left.crossJoin(right)
+    av = F.coalesce(F.col("a_value"), F.lit(0))
+    bv = F.coalesce(F.col("b_value"), F.lit(0)) * F.lit(factor)
+    diff = F.abs(av - bv)
+    limit = F.lit(tolerance) if tolerance_percent is None else F.abs(bv) * F.lit(tolerance_percent / 100.0)
+    return joined.select(*group, av.alias("a_value"), bv.alias("b_value")).where(diff > limit)
+
+
+def row_count_violations(a: DataFrame, b: DataFrame, group=(), fewer: bool = False) -> DataFrame:
+    """Groups whose row counts differ (or, with ``fewer``, where ``a`` does
+    not have fewer rows); a group present on one side only passes."""
+    group = list(group)
+    left = (a.groupBy(*group) if group else a).agg(F.count(F.lit(1)).alias("a_rows"))
+    right = (b.groupBy(*group) if group else b).agg(F.count(F.lit(1)).alias("b_rows"))
+    joined = left.join(right, group, "inner") if group else left.crossJoin(right)
+    bad = F.col("a_rows") >= F.col("b_rows") if fewer else F.col("a_rows") != F.col("b_rows")
+    return joined.where(bad)
