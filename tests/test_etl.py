@@ -104,3 +104,25 @@ def test_raw_load_appends_every_row(spark, small_dir, tmp_path):
     assert first.rows_loaded == n
     etl.raw_sessions_load(spark, small_dir, table_dir=table)
     assert spark.read.parquet(table).count() == 2 * n
+
+
+def test_export_transform_and_validation(spark):
+    import datetime as dt
+
+    from viewcraft.plans.etl import ValidationError, export_transform, validate_rules
+
+    t = dt.datetime(2024, 1, 1, 20, 0)
+    sessions = spark.createDataFrame(
+        [("u1", "A", 180.0, t), ("u2", "B", 180.01, t), (None, "C", 30.0, t), ("u4", "D", 30.0, None)],
+        "user_id string, show_name string, watch_duration_minutes double, watch_date timestamp_ntz",
+    )
+    out = {r["User ID"]: r for r in export_transform(sessions).collect()}
+    assert set(out) == {"u1", "u2"}
+    assert out["u1"]["Completion Rate"] == 1.0 and not out["u1"]["Binge Session"] and out["u2"]["Binge Session"]
+    landing = spark.createDataFrame(
+        [("u1", "A", "30", "2024-01-01"), ("u2", "B", "abc", "2024-01-01")],
+        "user_id string, show_name string, watch_duration_minutes string, watch_date string",
+    )
+    with pytest.raises(ValidationError):
+        validate_rules(landing)
+    assert validate_rules(landing, mode="quarantine").count() == 1

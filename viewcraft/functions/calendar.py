@@ -56,3 +56,23 @@ def hours_between_boundaries(earlier, later) -> Column:
     """Clock-hour boundaries crossed from ``earlier`` to ``later``
     (10:59 to 11:01 is one hour)."""
     return F.timestamp_diff("HOUR", hour_start(earlier), hour_start(later))
+
+
+def relative_day(as_of, days: int) -> Column:
+    """The date ``days`` after (negative: before) the reference date."""
+    return F.date_add(F.to_date(col_of(as_of)), int(days))
+
+
+def relative_week_start(as_of, weeks: int) -> Column:
+    """Start (Sunday) of the week ``weeks`` after the reference date's week."""
+    return F.date_add(week_start_sunday(as_of), 7 * int(weeks))
+
+
+def relative_month_start(as_of, months: int) -> Column:
+    """First day of the month ``months`` after the reference date's month."""
+    return F.add_months(F.trunc(F.to_date(col_of(as_of)), "month"), int(months))
+
+
+def periods_since(c, as_of, unit: str = "DAY") -> Column:
+    """Whole ``unit`` periods elapsed from ``c`` to the reference time."""
+    return F.timestamp_diff(unit, col_of(c), col_of(as_of))

@@ -33,3 +33,40 @@ def period_spine(spark: SparkSession, start, end, unit: str = "day") -> DataFram
     if unit == "day":
         return days.select(F.col("date_day").alias("period_start"))
     return days.select(F.trunc("date_day", unit).alias("period_start")).distinct()
+
+
+def date_dimension(spark: SparkSession, start, end) -> DataFrame:
+    """One row per day in [start, end) with neighbours, prior-year days,
+    names, Sunday-start and ISO weeks, and month, quarter and year bounds."""
+    d = F.col("date_day")
+    week_start = F.date_sub(d, F.dayofweek(d) - 1)
+    iso_week_start = F.date_sub(d, F.weekday(d))
+    return date_spine(spark, start, end).select(
+        "date_day",
+        F.date_sub(d, 1).alias("prior_date_day"),
+        F.date_add(d, 1).alias("next_date_day"),
+        F.add_months(d, -12).alias("prior_year_date_day"),
+        F.date_sub(d, 364).alias("prior_year_over_year_date_day"),
+        F.dayofweek(d).alias("day_of_week"),
+        (F.weekday(d) + 1).alias("day_of_week_iso"),
+        F.date_format(d, "EEEE").alias("day_of_week_name"),
+        F.date_format(d, "EEE").alias("day_of_week_name_short"),
+        F.dayofmonth(d).alias("day_of_month"),
+        F.dayofyear(d).alias("day_of_year"),
+        week_start.alias("week_start_date"),
+        F.date_add(week_start, 6).alias("week_end_date"),
+        F.weekofyear(d).alias("iso_week_of_year"),
+        iso_week_start.alias("iso_week_start_date"),
+        F.date_add(iso_week_start, 6).alias("iso_week_end_date"),
+        F.month(d).alias("month_of_year"),
+        F.date_format(d, "MMMM").alias("month_name"),
+        F.date_format(d, "MMM").alias("month_name_short"),
+        F.trunc(d, "month").alias("month_start_date"),
+        F.last_day(d).alias("month_end_date"),
+        F.quarter(d).alias("quarter_of_year"),
+        F.trunc(d, "quarter").alias("quarter_start_date"),
+        F.date_sub(F.add_months(F.trunc(d, "quarter"), 3), 1).alias("quarter_end_date"),
+        F.year(d).alias("year_number"),
+        F.trunc(d, "year").alias("year_start_date"),
+        F.make_date(F.year(d), F.lit(12), F.lit(31)).alias("year_end_date"),
+    )

@@ -314,3 +314,56 @@ def raw_sessions_load(spark: SparkSession, data_dir: str, table_dir: str | None
     report the rows loaded."""
     batch = read_table(spark, data_dir, "watch_sessions")
     return load_raw_sessions(spark, batch, table_dir or work_dir(spark, "raw_sessions"))
+
+
+# Display names used by the flat export, by session column.
+EXPORT_NAMES = {
+    "user_id": "User ID",
+    "show_name": "Show Name",
+    "watch_duration_minutes": "Watch Duration (min)",
+    "watch_date": "Watch Date",
+}
+
+
+def export_transform(sessions: DataFrame, binge_minutes: float = 180.0) -> DataFrame:
+    """The flat export: rows with all four session fields, renamed to their
+    display names, with completion capped at 1 and binge above
+    ``binge_minutes``."""
+    kept = sessions.dropna(subset=list(EXPORT_NAMES))
+    minutes = F.col("watch_duration_minutes")
+    return kept.select(
+        *[F.col(c).alias(name) for c, name in EXPORT_NAMES.items()],
+        F.least(minutes / F.lit(60.0), F.lit(1.0)).alias("Completion Rate"),
+        (minutes > binge_minutes).alias("Binge Session"),
+    )
+
+
+class ValidationError(ValueError):
+    """Raised when session rows break a validation rule."""
+
+
+def validate_rules(rows: DataFrame, mode: str = "raise") -> DataFrame:
+    """Check typed landing rows: the four session columns exist, ids are at
+    least one character, minutes are numbers in [0, 1440] and dates parse.
+    Nulls pass.  All rules are counted in one aggregation.  With
+    ``mode='raise'`` the first broken rule raises :class:`ValidationError`;
+    with ``mode='quarantine'`` the valid rows are returned."""
+    missing = [c for c in EXPORT_NAMES if c not in rows.columns]
+    if missing:
+        raise ValidationError(f"missing columns: {missing}")
+    typed = type_landing_rows(rows) if "rule" not in rows.columns else rows
+    checks = typed.agg(
+        F.count_if(F.length("user_id") < 1).alias("user_id_empty"),
+        F.count_if(F.length("show_name") < 1).alias("show_name_empty"),
+        F.count_if(F.col("rule") == "minutes_not_numeric").alias("minutes_not_numeric"),
+        F.count_if(F.col("rule") == "minutes_out_of_range").alias("minutes_out_of_range"),
+        F.count_if(F.col("rule") == "date_unparsable").alias("date_unparsable"),
+    ).first()
+    if mode == "raise":
+        for rule, count in checks.asDict().items():
+            if count:
+                raise ValidationError(f"{count} rows break rule {rule}")
+        return typed.drop("rule", "_minutes_text", "_date_text")
+    ok = F.col("rule").isNull() & F.coalesce(F.length("user_id") >= 1, F.lit(True))
+    ok = ok & F.coalesce(F.length("show_name") >= 1, F.lit(True))
+    return typed.where(ok).drop("rule", "_minutes_text", "_date_text")

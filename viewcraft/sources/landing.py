@@ -49,7 +49,11 @@ def parse_watch_date(text) -> Column:
 
 def type_landing_rows(rows: DataFrame) -> DataFrame:
     """Typed rows with ``rule``: null when the row is valid, else the first
-    rule it breaks.  Other columns of the input are kept."""
+    rule it breaks.  Other columns of the input are kept; a missing text
+    field (such as ``platform``) is added as null."""
+    for c in TEXT_FIELDS:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast("string"))
     cleaned = rows.select(
         *[c for c in rows.columns if c not in TEXT_FIELDS],
         *[null_tokens(F.col(c)).alias(c) for c in TEXT_FIELDS],
