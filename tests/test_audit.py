@@ -98,3 +98,13 @@ def test_suspicious_client_blocked_at_eleventh(spark):
     # Three suspicious agents in every five requests (ids 1-3, 6-8, 11-13, 16-17):
     # the 11th is request 17, and requests 17..30 are rejected.
     assert [(r.client_ip, r.blocked_request_id, r.rejected_requests) for r in got] == [("9.9.9.9", 17, 14)]
+
+
+def test_business_metrics_rollup_totals(spark, small_dir):
+    out = audit.business_metrics_rollup(spark, small_dir)
+    rows = {(r.metric, r.dimension): r.value for r in out.collect()}
+    events = spark.read.parquet(f"{small_dir}/watch_events.parquet").dropDuplicates(["msg_partition", "msg_offset"])
+    assert rows[("events_by_status", "valid")] + rows[("events_by_status", "invalid")] == events.count()
+    stream_errors = sum(v for (m, d), v in rows.items() if m == "validation_errors" and d.startswith("stream: "))
+    assert stream_errors == rows[("events_by_status", "invalid")]
+    assert any(m == "engagement_by_content_type" for m, _ in rows)

@@ -1,5 +1,5 @@
-"""Request-log analytics: rate-limit replays, blocked clients, API metrics
-and referrer breakdowns.
+"""Request-log analytics: rate-limit replays, blocked clients, API and
+business metric rollups and referrer breakdowns.
 
 The rate limiter keys requests by the user (or, when anonymous, the client
 address) joined with the exact path, and allows a per-path number of
@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcraft.functions.urls import url_host, url_parameter, url_path
+from viewcraft.operators.joins import bounded_broadcast
 from viewcraft.operators.windows import epoch_micros, with_trailing_count
+from viewcraft.plans.models import fact_from_raw
 from viewcraft.session import use_utc
-from viewcraft.settings import DEFAULT_RATE_LIMIT, ENDPOINT_RATE_LIMITS, RATE_WINDOW_SECONDS
+from viewcraft.settings import DEFAULT_AS_OF, DEFAULT_RATE_LIMIT, ENDPOINT_RATE_LIMITS, RATE_WINDOW_SECONDS
+from viewcraft.sources.broker import distinct_messages, parse_events
+from viewcraft.sources.landing import type_landing_rows
 from viewcraft.sources.tables import read_table
 
 
@@ -208,3 +212,52 @@ def build_referrer_breakdown(log: DataFrame) -> DataFrame:
 def referrer_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referrer URLs split into host, path and campaign source; requests per host."""
     return build_referrer_breakdown(requests(spark, data_dir))
+
+
+def build_business_metrics(
+    fact: DataFrame, catalog: DataFrame, parsed_events: DataFrame, typed_landing: DataFrame
+) -> DataFrame:
+    """Long rows ``(metric, dimension, value)``:
+
+    * ``engagement_by_content_type`` — mean engagement of sessions per
+      catalogue content type (shows not in the catalogue under 'unknown');
+    * ``active_users`` — distinct users per watch day;
+    * ``events_by_status`` — distinct broker messages that are valid or
+      invalid;
+    * ``validation_errors`` — invalid broker messages per error, and landed
+      rows per broken rule (dimension prefixed by its source).
+    """
+    types = catalog.select("show_name", "content_type").dropDuplicates(["show_name"])
+    by_type = (
+        fact.join(bounded_broadcast(types), "show_name", "left")
+        .groupBy(F.coalesce("content_type", F.lit("unknown")).alias("dimension"))
+        .agg(F.avg("engagement_score").alias("value"))
+        .select(F.lit("engagement_by_content_type").alias("metric"), "dimension", "value")
+    )
+    active = fact.groupBy(F.to_date("watch_date").cast("string").alias("dimension")).agg(
+        F.count_distinct("user_id").cast("double").alias("value")
+    ).select(F.lit("active_users").alias("metric"), "dimension", "value")
+    status = parsed_events.groupBy(
+        F.when(F.col("error").isNull(), "valid").otherwise("invalid").alias("dimension")
+    ).agg(F.count(F.lit(1)).cast("double").alias("value")).select(
+        F.lit("events_by_status").alias("metric"), "dimension", "value"
+    )
+    event_errors = parsed_events.where(F.col("error").isNotNull()).groupBy(
+        F.concat(F.lit("stream: "), F.col("error")).alias("dimension")
+    ).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    landing_errors = typed_landing.where(F.col("rule").isNotNull()).groupBy(
+        F.concat(F.lit("landing: "), F.col("rule")).alias("dimension")
+    ).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    errors = event_errors.unionByName(landing_errors).select(
+        F.lit("validation_errors").alias("metric"), "dimension", "value"
+    )
+    return by_type.unionByName(active).unionByName(status).unionByName(errors)
+
+
+def business_metrics_rollup(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Business metrics over sessions, broker messages and landed rows."""
+    use_utc(spark)
+    fact = fact_from_raw(spark, data_dir, as_of or DEFAULT_AS_OF)
+    parsed = parse_events(distinct_messages(read_table(spark, data_dir, "watch_events")))
+    landing = type_landing_rows(read_table(spark, data_dir, "session_csv_rows"))
+    return build_business_metrics(fact, read_table(spark, data_dir, "show_catalog"), parsed, landing)
