@@ -243,8 +243,9 @@ def run_incremental_etl(
     pending = pending.orderBy("source_file")
     if max_files is not None:
         pending = pending.limit(int(max_files))
-    # The pending file list is small (one row per landed file).
-    batch = rows.join(F.broadcast(pending), "source_file", "left_semi")
+    # One row per pending file: adaptive execution broadcasts it when its
+    # measured size is small and shuffles otherwise.
+    batch = rows.join(pending, "source_file", "left_semi")
     typed = type_landing_rows(batch)
     chunk = ["source_file"]
     (
