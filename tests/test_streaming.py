@@ -56,3 +56,12 @@ def test_continuous_stream_start_status_stop(spark, small_dir, tmp_path):
     assert not any(q.isActive for q in stream.queries.values())
     raw = spark.read.parquet(f"{small_dir}/watch_events.parquet").dropDuplicates(["msg_partition", "msg_offset"])
     assert facts + stream.dead_letters().count() == raw.count()
+
+
+def test_streaming_admission_equals_batch_replay(spark, mid_dir, tmp_path):
+    from viewcraft.plans import audit
+
+    got = {r.request_id: r.admitted
+           for r in requests.stream_rate_admission(spark, mid_dir, out_dir=str(tmp_path / "adm")).collect()}
+    expected = {r.request_id: r.admitted for r in audit.rate_admission(spark, mid_dir).collect()}
+    assert got == expected and not all(expected.values())

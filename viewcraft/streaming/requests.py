@@ -63,3 +63,93 @@ def stream_rate_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     target = out_dir or work_dir(spark, "rate_audit")
     run_rate_audit(spark, table_stream(spark, data_dir, "request_log"), target).awaitTermination()
     return latest_counts(spark, target)
+
+
+ADMISSION_OUTPUT = "request_id long, rate_key string, rate_limit int, admitted boolean"
+ADMISSION_STATE = "admitted_times array<long>"
+
+
+def _admission_step(window_micros: int):
+    """Per key and micro-batch: decide this batch's requests in time order,
+    starting from the admitted times kept in state."""
+
+    def step(key, batches, state):
+        import pandas as pd
+
+        if state.hasTimedOut:
+            state.remove()
+            return
+        kept = list(state.get[0]) if state.exists else []
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames).sort_values(["_t", "request_id"])
+        out = []
+        last = kept[-1] if kept else None
+        for rid, t, limit in zip(pdf["request_id"], pdf["_t"], pdf["rate_limit"]):
+            kept = [k for k in kept if k >= t - window_micros]
+            ok = len(kept) < limit
+            if ok:
+                kept.append(int(t))
+            out.append(ok)
+            last = t
+        state.update((kept,))
+        state.setTimeoutTimestamp(int(last // 1000) + window_micros // 1000)
+        yield pd.DataFrame(
+            {
+                "request_id": pdf["request_id"].astype("int64"),
+                "rate_key": key[0],
+                "rate_limit": pdf["rate_limit"].astype("int32"),
+                "admitted": out,
+            }
+        )
+
+    return step
+
+
+def run_admission_stream(
+    spark: SparkSession, requests: DataFrame, out_dir: str, window_seconds: int = 60, lateness: str = "10 minutes",
+    trigger: dict | None = None,
+):
+    """Start the streaming in-process rate limiter.  Each rate key keeps the
+    admitted request times of the last window as state (at most the limit),
+    so a key's decisions continue across micro-batches; keys idle for a
+    window past the watermark drop their state.  Requests of a key must
+    arrive in time order across micro-batches for the decisions to equal a
+    replay in time order."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    use_utc(spark)
+    keyed = requests.select(
+        "request_id",
+        rate_key().alias("rate_key"),
+        rate_limit_for("path").alias("rate_limit"),
+        F.col("request_time").cast("timestamp").alias("_ts"),
+        F.unix_micros(F.col("request_time").cast("timestamp")).alias("_t"),
+    ).withWatermark("_ts", lateness)
+    decided = keyed.groupBy("rate_key").applyInPandasWithState(
+        _admission_step(int(window_seconds) * 1_000_000),
+        ADMISSION_OUTPUT,
+        ADMISSION_STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/decisions/batch_id={batch_id}")
+
+    return (
+        decided.writeStream.outputMode("append")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def stream_rate_admission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the request log through the in-process limiter and return every
+    request's admission decision."""
+    target = out_dir or work_dir(spark, "rate_admission")
+    run_admission_stream(spark, table_stream(spark, data_dir, "request_log"), target).awaitTermination()
+    return spark.read.parquet(f"{target}/decisions").select("request_id", "rate_key", "rate_limit", "admitted")
