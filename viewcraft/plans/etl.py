@@ -200,7 +200,10 @@ def run_batch_etl(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFra
     valid = typed.where(F.col("rule").isNull()).select(*TYPED_FIELDS)
     features = session_features(clean_sessions(valid))
     processed = f"{out_dir}/processed"
-    features.repartition("watch_month", "watch_day").write.mode("overwrite").partitionBy(
+    # ``rebalance`` clusters rows by the partition values but lets adaptive
+    # execution split a value holding a large share of the rows over several
+    # writers (and merge small ones), so no single task writes a hot month.
+    features.hint("rebalance", "watch_month", "watch_day").write.mode("overwrite").partitionBy(
         "watch_month", "watch_day"
     ).parquet(processed)
     stored = spark.read.parquet(processed).select(*FEATURE_COLUMNS)
@@ -259,7 +262,7 @@ def run_incremental_etl(
     features = session_features(clean_sessions(valid, chunk), chunk)
     processed = f"{out_dir}/processed"
     (
-        features.repartition("source_file")
+        features.hint("rebalance", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")

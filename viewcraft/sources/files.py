@@ -34,9 +34,10 @@ def write_parquet(df: DataFrame, path: str, truncate_to_millis: bool = True, mod
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "append") -> None:
-    """Parquet partitioned by ``columns``; rows are first clustered on them so
-    each task writes few files."""
-    df.repartition(*columns).write.mode(mode).partitionBy(*columns).parquet(path)
+    """Parquet partitioned by ``columns``.  Rows are clustered on them with
+    the ``rebalance`` hint, so each task writes few files while a value
+    holding many rows is still split over several writers."""
+    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, stamp: bool = True) -> None:
