@@ -126,3 +126,23 @@ def test_export_transform_and_validation(spark):
     with pytest.raises(ValidationError):
         validate_rules(landing)
     assert validate_rules(landing, mode="quarantine").count() == 1
+
+
+def test_landing_stream_equals_chunked_run(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(f"{small_dir}/session_csv_rows.parquet")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Land each source file's rows as its own CSV file, as text.
+    for i, f in enumerate(sorted(r[0] for r in rows.select("source_file").distinct().collect())):
+        part = rows.where(F.col("source_file") == f).drop("source_file", "line_no")
+        part.toPandas().to_csv(landing / f"chunk_{i:03d}.csv", index=False)
+    out = str(tmp_path / "out")
+    etl.start_landing_stream(spark, str(landing), out).awaitTermination()
+    streamed = spark.read.parquet(f"{out}/processed")
+    batch = etl.etl_incremental_run(spark, small_dir, out_dir=str(tmp_path / "inc"))
+    cols = ["user_id", "show_name", "watch_duration_minutes", "watch_date", "total_sessions", "engagement_score"]
+    assert streamed.count() == batch.count()
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+

@@ -24,7 +24,7 @@ from viewcraft.functions.numeric import exact_avg, exact_sum
 from viewcraft.functions.text import normalize_show_name
 from viewcraft.session import use_utc, work_dir
 from viewcraft.settings import BINGE_MINUTES
-from viewcraft.sources.landing import type_landing_rows
+from viewcraft.sources.landing import landing_stream, type_landing_rows
 from viewcraft.sources.tables import read_table
 
 TYPED_FIELDS = ["user_id", "show_name", "watch_duration_minutes", "watch_date", "platform"]
@@ -371,3 +371,37 @@ def validate_rules(rows: DataFrame, mode: str = "raise") -> DataFrame:
     ok = F.col("rule").isNull() & F.coalesce(F.length("user_id") >= 1, F.lit(True))
     ok = ok & F.coalesce(F.length("show_name") >= 1, F.lit(True))
     return typed.where(ok).drop("rule", "_minutes_text", "_date_text")
+
+
+def start_landing_stream(
+    spark: SparkSession, landing_path: str, out_dir: str, files_per_batch: int = 1, trigger: dict | None = None
+):
+    """Process landed CSV files as they arrive, one chunk per file.
+
+    Each micro-batch (``files_per_batch`` files) is typed, quarantined and
+    enriched with per-file statistics, then written into per-file partitions
+    with dynamic overwrite, so a replayed batch replaces its own files.  The
+    stream's checkpoint records which files were processed."""
+    use_utc(spark)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        typed = type_landing_rows(batch)
+        chunk = ["source_file"]
+        (
+            quarantined(typed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_file").parquet(f"{out_dir}/quarantine")
+        )
+        valid = typed.where(F.col("rule").isNull()).select(*chunk, *TYPED_FIELDS)
+        features = session_features(clean_sessions(valid, chunk), chunk)
+        (
+            features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_file").parquet(f"{out_dir}/processed")
+        )
+
+    return (
+        landing_stream(spark, landing_path, files_per_batch)
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

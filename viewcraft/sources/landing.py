@@ -82,3 +82,20 @@ def type_landing_rows(rows: DataFrame) -> DataFrame:
 def typed_sessions(rows: DataFrame) -> DataFrame:
     """All landed rows typed, unparsable values as null (no quarantine)."""
     return type_landing_rows(rows).drop("rule", "_minutes_text", "_date_text")
+
+
+LANDING_CSV_SCHEMA = (
+    "user_id STRING, show_name STRING, watch_duration_minutes STRING, watch_date STRING, platform STRING"
+)
+
+
+def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream landed CSV files (with a header) as text, ``files_per_batch``
+    files per micro-batch, with each row's file as ``source_file``."""
+    return (
+        spark.readStream.schema(LANDING_CSV_SCHEMA)
+        .option("header", True)
+        .option("maxFilesPerTrigger", int(files_per_batch))
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("source_file"))
+    )
