@@ -55,3 +55,21 @@ def test_calendar_columns(spark):
     ).first()
     assert r.ws == dt.date(2024, 2, 25) and r.we == dt.date(2024, 3, 2) and r.iso == 6 and r.dow == 6
     assert r.h == dt.datetime(2024, 3, 2, 10, 0)
+
+
+def test_epochs_zones_and_missing_periods(spark):
+    from viewcraft.functions import calendar as cal
+    from viewcraft.operators.series import missing_periods
+
+    df = spark.createDataFrame([(1704067200123,)], "ms long")
+    r = df.select(
+        cal.from_epoch(F.col("ms"), "milliseconds").alias("t"),
+        cal.to_epoch_seconds(cal.from_epoch(F.col("ms"), "milliseconds")).alias("s"),
+        cal.convert_zone(cal.from_epoch(F.col("ms"), "milliseconds"), "America/New_York").alias("ny"),
+        cal.round_to_day(cal.from_epoch(F.col("ms"), "milliseconds")).alias("d"),
+    ).first()
+    assert r.t == dt.datetime(2024, 1, 1, 0, 0, 0, 123000) and r.s == 1704067200
+    assert r.ny == dt.datetime(2023, 12, 31, 19, 0, 0, 123000) and r.d == dt.date(2024, 1, 1)
+    rows = spark.createDataFrame([(dt.datetime(2024, 1, 5),), (dt.datetime(2024, 3, 9),)], "t timestamp_ntz")
+    months = [r.period_start for r in missing_periods(rows, "t", "2024-01-01", "2024-05-01", "month").collect()]
+    assert sorted(months) == [dt.date(2024, 2, 1), dt.date(2024, 4, 1)]

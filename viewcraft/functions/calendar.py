@@ -76,3 +76,25 @@ def relative_month_start(as_of, months: int) -> Column:
 def periods_since(c, as_of, unit: str = "DAY") -> Column:
     """Whole ``unit`` periods elapsed from ``c`` to the reference time."""
     return F.timestamp_diff(unit, col_of(c), col_of(as_of))
+
+
+def from_epoch(c, unit: str = "seconds") -> Column:
+    """Zone-less timestamp (UTC wall clock) of an epoch count in seconds,
+    milliseconds or microseconds."""
+    fn = {"seconds": F.timestamp_seconds, "milliseconds": F.timestamp_millis, "microseconds": F.timestamp_micros}[unit]
+    return F.convert_timezone(F.lit("UTC"), F.lit("UTC"), fn(col_of(c)).cast("timestamp_ntz"))
+
+
+def to_epoch_seconds(c) -> Column:
+    """Whole seconds since 1970-01-01 of a zone-less timestamp read as UTC."""
+    return F.floor(F.unix_micros(col_of(c).cast("timestamp")) / F.lit(1_000_000)).cast("long")
+
+
+def convert_zone(c, target_zone: str, source_zone: str = "UTC") -> Column:
+    """Wall-clock time in ``target_zone`` of a zone-less time in ``source_zone``."""
+    return F.convert_timezone(F.lit(source_zone), F.lit(target_zone), col_of(c))
+
+
+def round_to_day(c) -> Column:
+    """The nearest day: the date of the time plus 12 hours."""
+    return F.to_date(F.timestamp_add("HOUR", F.lit(12), col_of(c)))

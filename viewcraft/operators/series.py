@@ -70,3 +70,13 @@ def date_dimension(spark: SparkSession, start, end) -> DataFrame:
         F.trunc(d, "year").alias("year_start_date"),
         F.make_date(F.year(d), F.lit(12), F.lit(31)).alias("year_end_date"),
     )
+
+
+def missing_periods(df: DataFrame, date_col: str, start, end, unit: str = "day") -> DataFrame:
+    """Periods (``period_start``) of a spine from ``start`` to ``end`` in which
+    ``df`` has no row; ``unit`` is day, week, month, quarter or year."""
+    spine = period_spine(df.sparkSession, start, end, unit)
+    present = df.where(F.col(date_col).isNotNull()).select(
+        (F.to_date(date_col) if unit == "day" else F.trunc(F.to_date(date_col), unit)).alias("period_start")
+    ).distinct()
+    return spine.join(present, "period_start", "left_anti")
