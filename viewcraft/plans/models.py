@@ -60,7 +60,7 @@ def build_stg_sessions(raw: DataFrame, as_of=DEFAULT_AS_OF, binge_minutes: float
 
 # ---------------------------------------------------------- intermediate
 
-# The contract order is (watch_date, event_id, created_at); the remaining
+# Sessions are ordered by (watch_date, event_id, created_at); the remaining
 # columns break ties between rows that agree on all three, so that running
 # and rolling values never depend on partitioning.
 SESSION_ORDER = (
