@@ -9,7 +9,7 @@ from viewcraft.functions.numeric import exact_sum
 from viewcraft.functions.text import nan_to_null
 from viewcraft.operators import checks as ck
 from viewcraft.operators.series import date_spine
-from viewcraft.plans.models import build_dim_shows, build_dim_users, fact_from_raw, raw_sessions
+from viewcraft.plans.models import dim_shows, dim_users, fact_from_raw, raw_sessions
 from viewcraft.session import day_start, days_before_midnight, ts_lit
 from viewcraft.settings import DEFAULT_AS_OF, MAX_MINUTES
 from viewcraft.sources.tables import read_table
@@ -87,7 +87,7 @@ def build_fact_checks(fact: DataFrame, dim_users: DataFrame, as_of=DEFAULT_AS_OF
 def fact_checks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Six count checks on the session fact and the user dimension."""
     fact = fact_from_raw(spark, data_dir, as_of)
-    return build_fact_checks(fact, build_dim_users(fact, as_of), as_of)
+    return build_fact_checks(fact, dim_users(spark, data_dir, as_of), as_of)
 
 
 def build_model_checks(fact: DataFrame, dim_users: DataFrame, dim_shows: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def model_checks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     """Six model tests over the fact and both dimensions.  Every input of the
     cross joins is a single aggregated row."""
     fact = fact_from_raw(spark, data_dir, as_of)
-    return build_model_checks(fact, build_dim_users(fact, as_of), build_dim_shows(fact, as_of))
+    return build_model_checks(fact, dim_users(spark, data_dir, as_of), dim_shows(spark, data_dir, as_of))
 
 
 # -------------------------------------------------------------- check suite

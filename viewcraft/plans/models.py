@@ -13,6 +13,7 @@ unpartitioned window.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -516,8 +517,8 @@ def raw_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_sessions")
 
 
-# Stored facts of this process: (application, input snapshot, as_of) -> folder.
-_STORED_FACTS: dict[tuple, str] = {}
+# Stored models of this process: (application, input snapshot, as_of, model) -> folder.
+_STORED_MODELS: dict[tuple, str] = {}
 
 
 def _snapshot(path: str) -> tuple | None:
@@ -531,28 +532,57 @@ def _snapshot(path: str) -> tuple | None:
     return tuple((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files)
 
 
-def fact_from_raw(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The session fact of the raw table, built once per input snapshot.
+def stored_model(
+    spark: SparkSession, data_dir: str, as_of, name: str, build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Model ``name`` of the raw session table, built once per input snapshot.
 
-    The first call writes the fact to the shared checkpoint folder; later
-    calls for the same unchanged input and ``as_of`` read the stored fact,
-    as models downstream of a materialised fact table do.  Inputs whose
-    files cannot be listed locally are rebuilt every time.
+    The first call writes the model to the shared checkpoint folder; later
+    calls for the same unchanged input and ``as_of`` read the stored copy, as
+    models downstream of a materialised table do.  Inputs whose files cannot
+    be listed locally are rebuilt every time.
     """
     snap = _snapshot(table_path(data_dir, "watch_sessions"))
-    key = None if snap is None else (spark.sparkContext.applicationId, snap, as_text(as_of))
-    if key is not None and key in _STORED_FACTS:
+    key = None if snap is None else (spark.sparkContext.applicationId, snap, as_text(as_of), name)
+    if key is not None and key in _STORED_MODELS:
         try:
-            return spark.read.parquet(_STORED_FACTS[key]).select(*FACT_COLUMNS)
+            return spark.read.parquet(_STORED_MODELS[key])
         except AnalysisException:
-            _STORED_FACTS.pop(key, None)
-    fact = build_fact_sessions(build_stg_sessions(raw_sessions(spark, data_dir), as_of))
+            _STORED_MODELS.pop(key, None)
+    model = build()
     if key is None:
-        return fact
-    path = work_dir(spark, "fact")
-    fact.write.mode("overwrite").parquet(path)
-    _STORED_FACTS[key] = path
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+        return model
+    path = work_dir(spark, name)
+    model.write.mode("overwrite").parquet(path)
+    _STORED_MODELS[key] = path
+    return spark.read.parquet(path)
+
+
+def session_windows_from_raw(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Staged sessions with every window, segment and calendar column."""
+    return stored_model(
+        spark, data_dir, as_of, "session_windows",
+        lambda: build_user_engagement(build_stg_sessions(raw_sessions(spark, data_dir), as_of)),
+    )
+
+
+def fact_from_raw(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The session fact of the raw table (stored once per input snapshot)."""
+    return session_windows_from_raw(spark, data_dir, as_of).select(*FACT_COLUMNS)
+
+
+def user_rollup_from_raw(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per-user dimension and mart columns (stored once per input snapshot)."""
+    return stored_model(
+        spark, data_dir, as_of, "user_rollup", lambda: user_rollup(fact_from_raw(spark, data_dir, as_of), as_of)
+    )
+
+
+def show_rollup_from_raw(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per-show dimension and mart columns (stored once per input snapshot)."""
+    return stored_model(
+        spark, data_dir, as_of, "show_rollup", lambda: show_rollup(fact_from_raw(spark, data_dir, as_of), as_of)
+    )
 
 
 def stg_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -562,8 +592,7 @@ def stg_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Dat
 
 def user_engagement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Intermediate model over the raw session table."""
-    stg = build_stg_sessions(raw_sessions(spark, data_dir), as_of)
-    return build_user_engagement(stg).select(*USER_ENGAGEMENT_COLUMNS)
+    return session_windows_from_raw(spark, data_dir, as_of).select(*USER_ENGAGEMENT_COLUMNS)
 
 
 def fact_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -573,22 +602,22 @@ def fact_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
 
 def dim_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """User dimension over the raw session table."""
-    return build_dim_users(fact_from_raw(spark, data_dir, as_of), as_of)
+    return user_rollup_from_raw(spark, data_dir, as_of).select(*USER_DIM_COLUMNS)
 
 
 def dim_shows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Show dimension over the raw session table."""
-    return build_dim_shows(fact_from_raw(spark, data_dir, as_of), as_of)
+    return show_rollup_from_raw(spark, data_dir, as_of).select(*SHOW_DIM_COLUMNS)
 
 
 def mart_user_analytics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """User mart over the raw session table."""
-    return build_mart_user_analytics(fact_from_raw(spark, data_dir, as_of), as_of)
+    return user_rollup_from_raw(spark, data_dir, as_of).select(*USER_MART_COLUMNS)
 
 
 def mart_content_analytics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Content mart over the raw session table."""
-    return build_mart_content_analytics(fact_from_raw(spark, data_dir, as_of), as_of)
+    return show_rollup_from_raw(spark, data_dir, as_of).select(*SHOW_MART_COLUMNS)
 
 
 # ----------------------------------------------------------------- build

@@ -23,10 +23,10 @@ from viewcraft.functions.numeric import exact_avg, exact_sum
 from viewcraft.functions.text import nan_to_null
 from viewcraft.operators.topk import global_row_number, top_k, top_k_per_group
 from viewcraft.plans.models import (
-    build_mart_content_analytics,
-    build_mart_user_analytics,
     build_stg_sessions,
     fact_from_raw,
+    mart_content_analytics,
+    mart_user_analytics,
     raw_sessions,
 )
 from viewcraft.session import date_lit, days_before_midnight
@@ -57,8 +57,7 @@ def build_engagement_level_counts(user_mart: DataFrame) -> DataFrame:
 
 def engagement_level_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Number of users at each engagement level of the user mart."""
-    fact = fact_from_raw(spark, data_dir, as_of)
-    return build_engagement_level_counts(build_mart_user_analytics(fact, as_of))
+    return build_engagement_level_counts(mart_user_analytics(spark, data_dir, as_of))
 
 
 def build_retention_breakdown(user_mart: DataFrame) -> DataFrame:
@@ -72,8 +71,7 @@ def build_retention_breakdown(user_mart: DataFrame) -> DataFrame:
 
 def retention_breakdown(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Users and their share per retention status."""
-    fact = fact_from_raw(spark, data_dir, as_of)
-    return build_retention_breakdown(build_mart_user_analytics(fact, as_of))
+    return build_retention_breakdown(mart_user_analytics(spark, data_dir, as_of))
 
 
 def build_stickiness_breakdown(content_mart: DataFrame) -> DataFrame:
@@ -84,13 +82,12 @@ def build_stickiness_breakdown(content_mart: DataFrame) -> DataFrame:
 
 def stickiness_breakdown(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Shows and mean views per viewer for each stickiness class."""
-    fact = fact_from_raw(spark, data_dir, as_of)
-    return build_stickiness_breakdown(build_mart_content_analytics(fact, as_of))
+    return build_stickiness_breakdown(mart_content_analytics(spark, data_dir, as_of))
 
 
 def show_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-show mean engagement, mean completion and popularity class."""
-    mart = build_mart_content_analytics(fact_from_raw(spark, data_dir, as_of), as_of)
+    mart = mart_content_analytics(spark, data_dir, as_of)
     return mart.select("show_name", "avg_engagement_score", "avg_completion_rate", "popularity_category")
 
 
@@ -104,8 +101,7 @@ def build_top_users_by_engagement(user_mart: DataFrame, k: int = 20) -> DataFram
 
 def top_users_by_engagement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
     """The users with the highest mean engagement, from the user mart."""
-    fact = fact_from_raw(spark, data_dir, as_of)
-    return build_top_users_by_engagement(build_mart_user_analytics(fact, as_of), k)
+    return build_top_users_by_engagement(mart_user_analytics(spark, data_dir, as_of), k)
 
 
 def build_top_shows_by_views(content_mart: DataFrame, k: int = 15) -> DataFrame:
@@ -115,8 +111,7 @@ def build_top_shows_by_views(content_mart: DataFrame, k: int = 15) -> DataFrame:
 
 def top_shows_by_views(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 15) -> DataFrame:
     """The most-viewed shows with mean engagement and popularity class."""
-    fact = fact_from_raw(spark, data_dir, as_of)
-    return build_top_shows_by_views(build_mart_content_analytics(fact, as_of), k)
+    return build_top_shows_by_views(mart_content_analytics(spark, data_dir, as_of), k)
 
 
 # ------------------------------------------------------------ fact reports
