@@ -35,10 +35,14 @@ def title_case(c) -> Column:
     each piece is capitalised.
     """
     pieces = F.split(col_of(c), _WORD_START)
-    capitalised = F.transform(
-        pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))
-    )
-    return F.array_join(capitalised, "")
+
+    def capitalise(p):
+        first = F.substring(p, 1, 1)
+        # Title case of the sharp s is "Ss" (its upper case is "SS").
+        head = F.when(first == "ß", F.lit("Ss")).otherwise(F.upper(first))
+        return F.concat(head, F.lower(F.substring(p, 2, 1 << 30)))
+
+    return F.array_join(F.transform(pieces, capitalise), "")
 
 
 def normalize_show_name(c) -> Column:
