@@ -13,7 +13,7 @@ from viewcraft.plans.sql import load_sql
 
 MODELS = [
     "stg_sessions", "user_engagement", "fact_sessions", "dim_users", "dim_shows", "mart_user_analytics",
-    "mart_content_analytics",
+    "mart_content_analytics", "model_build",
 ]
 
 
