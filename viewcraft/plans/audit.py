@@ -65,10 +65,11 @@ def rate_window_audit(spark: SparkSession, data_dir: str, window_seconds: int =
 
 
 def _admit_batches(window_micros: int):
-    """Admission scan over rows sorted by (rate_key, time, id).
+    """Admission scan over congested requests sorted by (rate_key, time, id).
 
-    State is the admitted times of the current key inside the window: at
-    most ``rate_limit`` entries, whatever the number of requests.
+    ``_sure`` is the number of earlier requests in the window that were
+    admitted for certain; the state is the admitted congested times of the
+    current key inside the window: at most ``rate_limit`` entries.
     """
 
     def scan(batches):
@@ -78,13 +79,14 @@ def _admit_batches(window_micros: int):
             keys = pdf["rate_key"].tolist()
             times = pdf["_t"].tolist()
             limits = pdf["rate_limit"].tolist()
+            sure = pdf["_sure"].tolist()
             out = []
-            for k, t, limit in zip(keys, times, limits):
+            for k, t, limit, known in zip(keys, times, limits, sure):
                 if k != key:
                     key, admitted = k, deque()
                 while admitted and admitted[0] < t - window_micros:
                     admitted.popleft()
-                ok = len(admitted) < limit
+                ok = known + len(admitted) < limit
                 if ok:
                     admitted.append(t)
                 out.append(ok)
@@ -101,22 +103,42 @@ def _admit_batches(window_micros: int):
 
 
 def build_rate_admission(log: DataFrame, window_seconds: int = RATE_WINDOW_SECONDS) -> DataFrame:
-    """Only admitted requests use up the quota, so each decision depends on
-    the earlier ones of its key.  Requests are hash-partitioned by key and
-    sorted, then each task scans its keys in time order keeping only the
-    admitted times of the last window."""
+    """Only admitted requests use up the quota, so a decision can depend on
+    the earlier ones of its key.
+
+    A request with fewer than ``rate_limit`` earlier requests of any status
+    in its window is admitted whatever happened before; these are found with
+    the time-bucketed trailing count, in parallel.  Only the remaining
+    (congested) requests are scanned in time order per key, each starting
+    from the number of certainly admitted requests in its window, with the
+    admitted congested times as the only state.  A key that stays under its
+    limit is never scanned; one that is over it for long is scanned in one
+    task with bounded memory.
+    """
     keyed = log.select(
         "request_id",
+        "request_time",
         rate_key().alias("rate_key"),
         rate_limit_for("path").alias("rate_limit"),
-        epoch_micros("request_time").alias("_t"),
+    )
+    counted = with_trailing_count(
+        keyed, "rate_key", "request_time", "request_id", window_seconds, "_all", include_start=True
+    ).withColumn("_easy", F.col("_all") < F.col("rate_limit"))
+    sure = with_trailing_count(
+        counted.withColumn("_easy_w", F.col("_easy").cast("long")),
+        "rate_key", "request_time", "request_id", window_seconds, "_sure", include_start=True, weight="_easy_w",
+    )
+    easy = sure.where(F.col("_easy")).select("request_id", "rate_key", "rate_limit", F.lit(True).alias("admitted"))
+    congested = sure.where(~F.col("_easy")).select(
+        "request_id", "rate_key", "rate_limit", "_sure", epoch_micros("request_time").alias("_t")
     )
     parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = keyed.repartition(parts, "rate_key").sortWithinPartitions("rate_key", "_t", "request_id")
-    return ordered.mapInPandas(
+    ordered = congested.repartition(parts, "rate_key").sortWithinPartitions("rate_key", "_t", "request_id")
+    scanned = ordered.mapInPandas(
         _admit_batches(int(window_seconds) * 1_000_000),
         "request_id long, rate_key string, rate_limit int, admitted boolean",
     )
+    return easy.unionByName(scanned)
 
 
 def rate_admission(spark: SparkSession, data_dir: str, window_seconds: int = RATE_WINDOW_SECONDS) -> DataFrame:
