@@ -117,3 +117,28 @@ def test_haversine_matches_python(spark):
     ).collect()
     for (a, b, c, d), r in zip(pairs, got):
         assert r.mi == pytest.approx(python_miles(a, b, c, d)) and r.km == pytest.approx(r.mi * 1.60934)
+
+
+def test_latest_version_merge_is_idempotent(spark, small_dir, tmp_path):
+    table = str(tmp_path / "latest")
+    first = utilities.latest_session_version(spark, small_dir, table_dir=table)
+    second = utilities.latest_session_version(spark, small_dir, table_dir=table)
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    assert sorted(r.version for r in spark.read.parquet(f"{table}/_versions").collect()) == [1, 2]
+    distinct_ids = spark.read.parquet(f"{small_dir}/watch_sessions.parquet").select("event_id").distinct().count()
+    assert second.count() == distinct_ids
+
+
+def test_landing_csv_reader_matches_table(spark, small_dir, tmp_path):
+    from viewcraft.sources.landing import read_landing_csv, type_landing_rows
+
+    rows = spark.read.parquet(f"{small_dir}/session_csv_rows.parquet")
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    rows.drop("line_no", "source_file").toPandas().to_csv(folder / "day.csv", index=False)
+    landed = read_landing_csv(spark, str(folder))
+    assert landed.count() == rows.count()
+    cols = ["user_id", "show_name", "watch_duration_minutes", "watch_date", "rule"]
+    a = type_landing_rows(landed).select(*cols)
+    b = type_landing_rows(rows).select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
