@@ -46,3 +46,14 @@ def test_exact_percentiles_interpolate(spark, values):
     got = exact_percentiles(df, "x", probs, num_parts=4).first()
     for i, p in enumerate(probs):
         assert got[f"p_{i}"] == pytest.approx(float(np.percentile(values, p * 100)))
+
+
+def test_top_k_without_limit_numbers_every_row(spark):
+    from pyspark.sql import functions as F
+
+    from viewcraft.operators.topk import top_k
+
+    df = spark.createDataFrame([(i % 7, i) for i in range(200)], "g int, id int")
+    got = [(r["rank"], r.id) for r in top_k(df, [F.col("g").desc(), F.col("id").asc()], None).orderBy("rank").collect()]
+    expected = sorted(range(200), key=lambda i: (-(i % 7), i))
+    assert got == list(zip(range(1, 201), expected))

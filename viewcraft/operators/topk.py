@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of ``df`` in ``order`` with a 1-based rank.
+    """The first ``k`` rows of ``df`` in ``order`` with a 1-based rank (all
+    rows when ``k`` is None).
 
     ``order`` must be total (end with a key) so that the result does not
     depend on partitioning.  Spark plans ``orderBy().limit()`` as a per-task
     top-k followed by a merge of ``k`` rows per task; the rank is then
     numbered over at most ``k`` rows.
     """
-    limited = df.orderBy(*order)
-    if k is not None:
-        limited = limited.limit(int(k))
+    if k is None:
+        # Every row is ranked: number them in range slices instead of one task.
+        return global_row_number(df, order, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))
+    limited = df.orderBy(*order).limit(int(k))
     w = Window.orderBy(*order)
     return limited.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
