@@ -57,3 +57,31 @@ def test_top_k_without_limit_numbers_every_row(spark):
     got = [(r["rank"], r.id) for r in top_k(df, [F.col("g").desc(), F.col("id").asc()], None).orderBy("rank").collect()]
     expected = sorted(range(200), key=lambda i: (-(i % 7), i))
     assert got == list(zip(range(1, 201), expected))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(0, 6).map(float)), min_size=1, max_size=80), st.integers(1, 9))
+def test_distributed_percent_ranks_equal_local(spark, values, parts):
+    from viewcraft.operators.ranks import add_percent_ranks
+
+    df = spark.createDataFrame([(f"k{i:03d}", v) for i, v in enumerate(values)], "k string, v double")
+    local = {r.k: (r.r, r.p) for r in add_percent_ranks(df, "k", [("v", "r")], [("v", 0.7, "p")]).collect()}
+    dist = {r.k: (r.r, r.p) for r in add_percent_ranks(
+        df, "k", [("v", "r")], [("v", 0.7, "p")], num_parts=parts, local_limit=0).collect()}
+    for k in local:
+        for a, b in zip(local[k], dist[k]):
+            assert (a is None and b is None) or a == pytest.approx(b)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(-5, 5), min_size=1, max_size=120), st.integers(1, 9))
+def test_global_row_number_is_sorted_position(spark, values, parts):
+    from pyspark.sql import functions as F
+
+    from viewcraft.operators.topk import global_row_number
+
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v int, i int")
+    got = {r.i: r.n for r in global_row_number(df, [F.col("v").asc(), F.col("i").desc()], "n", num_parts=parts)
+           .collect()}
+    order = sorted(range(len(values)), key=lambda i: (values[i], -i))
+    assert got == {i: pos + 1 for pos, i in enumerate(order)}
