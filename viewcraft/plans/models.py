@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from viewcraft.functions import calendar as cal
 from viewcraft.functions import scores
 from viewcraft.functions.text import nan_to_null
-from viewcraft.functions.numeric import exact_avg, exact_sum
+from viewcraft.functions.numeric import exact_avg, exact_sum, scaled_avg, scaled_sum
 from viewcraft.operators.ranks import add_percent_ranks
 from viewcraft.session import as_text, date_lit, days_before_midnight, stored, ts_lit, use_utc, work_dir
 from viewcraft.settings import BINGE_MINUTES, DEFAULT_AS_OF
@@ -302,10 +302,12 @@ def _tier(value: str, p70: str, p90: str, top: str, mid: str, low: str):
 def user_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True) -> DataFrame:
     """Per-user aggregated columns and the labels that need no global rank.
 
-    Distinct shows and distinct days are the sizes of collected sets: both
-    are bounded (by the show catalogue and the calendar), merge partially
-    before the shuffle, and avoid the row expansion of exact distinct
-    counts.  The show set is also the mart's full show list.
+    Sums and means use scaled integers (a user's totals are far from
+    overflowing them).  Distinct shows and distinct days are the sizes of
+    collected sets: both are bounded (by the show catalogue and the
+    calendar), merge partially before the shuffle, and avoid the row
+    expansion of exact distinct counts.  The show set is also the mart's
+    full show list.
     """
     d7 = days_before_midnight(as_of, 7)
     d30 = days_before_midnight(as_of, 30)
@@ -314,10 +316,10 @@ def user_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True
     shows = F.collect_set("show_name")
     aggs = [
         F.count(F.lit(1)).alias("total_sessions"),
-        exact_sum(minutes).alias("total_watch_time_minutes"),
-        exact_avg(minutes).alias("avg_session_duration"),
-        exact_avg("engagement_score").alias("avg_engagement_score"),
-        exact_avg("completion_rate").alias("avg_completion_rate"),
+        scaled_sum(minutes).alias("total_watch_time_minutes"),
+        scaled_avg(minutes).alias("avg_session_duration"),
+        scaled_avg("engagement_score").alias("avg_engagement_score"),
+        scaled_avg("completion_rate").alias("avg_completion_rate"),
         F.sum("is_binge_session").cast("long").alias("total_binge_sessions"),
         F.min(wd).alias("first_watch_date"),
         F.max(wd).alias("last_watch_date"),
@@ -332,14 +334,14 @@ def user_aggregates(fact: DataFrame, as_of=DEFAULT_AS_OF, with_mart: bool = True
     if with_mart:
         aggs += [
             F.count_if(wd >= d7).alias("sessions_last_7_days"),
-            exact_sum(F.when(wd >= d7, minutes)).alias("watch_time_last_7_days"),
-            exact_avg(F.when(wd >= d7, F.col("engagement_score"))).alias("engagement_last_7_days"),
+            scaled_sum(F.when(wd >= d7, minutes)).alias("watch_time_last_7_days"),
+            scaled_avg(F.when(wd >= d7, F.col("engagement_score"))).alias("engagement_last_7_days"),
             F.count_if(wd >= d30).alias("sessions_last_30_days"),
-            exact_sum(F.when(wd >= d30, minutes)).alias("watch_time_last_30_days"),
+            scaled_sum(F.when(wd >= d30, minutes)).alias("watch_time_last_30_days"),
             F.array_sort(shows).alias("top_shows"),
-            exact_avg("rolling_avg_engagement_7sessions").alias("avg_rolling_engagement"),
-            exact_avg("rolling_avg_duration_7sessions").alias("avg_rolling_duration"),
-            exact_avg("binge_sessions_last_7").alias("avg_binge_sessions_per_week"),
+            scaled_avg("rolling_avg_engagement_7sessions").alias("avg_rolling_engagement"),
+            scaled_avg("rolling_avg_duration_7sessions").alias("avg_rolling_duration"),
+            scaled_avg("binge_sessions_last_7").alias("avg_binge_sessions_per_week"),
         ]
     per_user = fact.groupBy("user_id").agg(*aggs)
     idle = F.datediff(date_lit(as_of), F.to_date("last_watch_date"))
