@@ -22,7 +22,7 @@ from viewcraft.llm.words import text_pieces
 
 VOCABULARY = "byte_bpe_50k.json"
 #: A worker forgets its words once it has this many.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 #: Texts are encoded in pieces of about this many bytes, or one longer text.
 PIECE_BYTES = 1 << 22
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
