@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from viewcraft.llm.corpus import read_corpus
 from viewcraft.llm.samples import held_out, labelled_sample
-from viewcraft.llm.statistics import feature_matrix
+from viewcraft.llm.statistics import FEATURES, feature_matrix
 from viewcraft.llm.words import Words, text_pieces
 
 BINS = 64
@@ -103,7 +103,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS
 
     sample = labelled_sample(documents, labels, "quality", rows).select("text", "label")
     got = sample.mapInArrow(features, "x array<double>, label int").toPandas()
-    x = np.array(got["x"].tolist(), dtype=float).reshape(len(got), -1)
+    x = np.array(got["x"].tolist(), dtype=float).reshape(len(got), len(FEATURES))
     order = np.lexsort((got["label"].to_numpy(dtype=float), *x.T)) if len(got) else []
     return fit_trees(x[order], got["label"].to_numpy(dtype=float)[order])
 
