@@ -26,19 +26,20 @@ def exact_avg(c) -> Column:
     return F.avg(col_of(c).try_cast(EXACT)).cast("double")
 
 
-# Per-user totals and means run on values scaled to integers: as exact and
-# order-independent as the decimal forms, and cheaper.  A sum of scaled values
-# must stay below 2^63, i.e. below about 9.2e12 in value units (minutes):
-# true for one user's sessions, not assumed for a show's.
+# Per-user totals and means run on values scaled to whole numbers.  Values that
+# are no number, or too large for 38 digits, are left out.
 SCALE = 1_000_000
 
 
+def _scaled(c) -> Column:
+    return F.rint(col_of(c) * F.lit(SCALE)).try_cast("decimal(38,0)")
+
+
 def scaled_sum(c) -> Column:
     """Sum of the non-null values (six decimal places), as double; null when none."""
-    return F.sum(F.rint(col_of(c) * F.lit(SCALE)).cast("long")) / F.lit(float(SCALE))
+    return F.sum(_scaled(c)).cast("double") / F.lit(float(SCALE))
 
 
 def scaled_avg(c) -> Column:
     """Mean of the non-null values (six decimal places), as double; null when none."""
-    c = col_of(c)
-    return F.sum(F.rint(c * F.lit(SCALE)).cast("long")) / (F.count(c) * F.lit(float(SCALE)))
+    return F.sum(_scaled(c)).cast("double") / (F.count(_scaled(c)) * F.lit(float(SCALE)))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewcraft.session import stored_slices
+
 
 def consecutive_pairs(
     df: DataFrame, order: str, values: Sequence[str], group: Sequence[str] = (), num_parts: int | None = None
@@ -23,9 +25,8 @@ def consecutive_pairs(
     Rows are ordered by ``order`` (nulls are left out); equal order values
     keep their relative order arbitrary."""
     group = list(group)
-    parts = int(num_parts or df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     rows = df.where(F.col(order).isNotNull()).select(*group, F.col(order).alias("_o"), *[F.col(v) for v in values])
-    ranged = rows.repartitionByRange(parts, *group, "_o").withColumn("_part", F.spark_partition_id())
+    ranged = stored_slices(rows, [*group, "_o"], num_parts)
     w = Window.partitionBy("_part", *group).orderBy("_o")
     local = ranged.select(
         "*",

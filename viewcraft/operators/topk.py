@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewcraft.session import stored_slices
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int | None, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order`` with a 1-based rank (all
@@ -49,8 +51,7 @@ def global_row_number(
     and adds the row count of all earlier ranges, taken from a table with one
     row per range.  ``order`` must be total for a repeatable numbering.
     """
-    parts = int(num_parts or df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = stored_slices(df, order, num_parts)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(

@@ -24,7 +24,7 @@ from viewcraft.functions import scores
 from viewcraft.functions.text import nan_to_null
 from viewcraft.functions.numeric import exact_avg, exact_sum, scaled_avg, scaled_sum
 from viewcraft.operators.ranks import add_percent_ranks
-from viewcraft.session import as_text, date_lit, days_before_midnight, stored, ts_lit, use_utc, work_dir
+from viewcraft.session import as_text, date_lit, days_before_midnight, stored, stored_slices, ts_lit, use_utc, work_dir
 from viewcraft.settings import BINGE_MINUTES, DEFAULT_AS_OF
 from viewcraft.sources.tables import read_table, table_path
 
@@ -79,14 +79,15 @@ def _user_sessions() -> Window:
 HOT_USER_ROWS = 2_000_000
 
 
-# Window sums run on values scaled to integers (six decimal places): exact,
-# independent of the order rows are added, and cheap in sliding frames.  A
-# single user's running total stays far below the range of a long.
+# Window sums run on values scaled to whole numbers (six decimal places): exact
+# and independent of the order rows are added.  Values that are no number, or too
+# large for 38 digits, count as zero, as missing ones do.
 SCALE = 1_000_000
+WHOLE = "decimal(38,0)"
 
 
 def _dec(c: str):
-    return F.rint(F.col(c) * F.lit(SCALE)).cast("long")
+    return F.coalesce(F.rint(F.col(c) * F.lit(SCALE)).try_cast(WHOLE), F.lit(0).cast(WHOLE))
 
 
 def _unscaled(total, count=None):
@@ -122,8 +123,7 @@ def _sliced_windows(stg: DataFrame, rolling_rows: int, num_parts: int | None = N
     running values, the rolling frames and the previous session.
     """
     halo = rolling_rows - 1
-    parts = int(num_parts or stg.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = stg.repartitionByRange(parts, "user_id", *SESSION_ORDER).withColumn("_part", F.spark_partition_id())
+    ranged = stored_slices(stg, ["user_id", *SESSION_ORDER], num_parts)
     w = Window.partitionBy("_part", "user_id").orderBy(*SESSION_ORDER)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rolling = w.rowsBetween(-halo, Window.currentRow)
@@ -160,7 +160,7 @@ def _sliced_windows(stg: DataFrame, rolling_rows: int, num_parts: int | None = N
         "_part",
         "user_id",
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_cnt_before"),
-        F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast("long")).alias("_total_before"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0).cast(WHOLE)).alias("_total_before"),
         gathered.alias("_earlier"),
     ).select(
         "_part",
@@ -173,10 +173,9 @@ def _sliced_windows(stg: DataFrame, rolling_rows: int, num_parts: int | None = N
     joined = local.join(F.broadcast(incoming), ["_part", "user_id"])
     take = F.least(F.greatest(F.lit(rolling_rows) - F.col("_rn"), F.lit(0)), F.size("_halo"))
     extra = F.when(take > 0, F.slice("_halo", F.size("_halo") - take + 1, take)).otherwise(F.slice("_halo", 1, 0))
-    zero = F.lit(0).cast("long")
 
     def total(field: str):
-        return F.aggregate(extra, zero, lambda acc, x: acc + x[field])
+        return F.aggregate(extra, F.lit(0).cast(WHOLE), lambda acc, x: (acc + x[field]).cast(WHOLE))
 
     count = F.col("_rc") + F.size(extra)
     return joined.select(

@@ -106,6 +106,16 @@ def stored(df: DataFrame, name: str = "stable") -> tuple[DataFrame, int]:
     return spark.read.parquet(path), int(seen.get["rows"])
 
 
+def stored_slices(df: DataFrame, order, parts: int | None = None) -> DataFrame:
+    """``df`` cut into consecutive ranges of ``order``, numbered in ``_part``.
+
+    The slices are stored, because Spark samples new range limits each time it
+    plans the cut: readers of a stored slice all see the same rows in it.
+    """
+    parts = int(parts or df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return stable(df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()), "slices")
+
+
 def stable(df: DataFrame, name: str = "stable") -> DataFrame:
     """``df`` stored in the shared checkpoint folder (see :func:`stored`)."""
     return stored(df, name)[0]
