@@ -100,8 +100,13 @@ def read_back(turns: DataFrame) -> DataFrame:
             n_turns, said, loss_chars, loss, chars, examples = state
             return (current, n_turns, said.hexdigest(), loss_chars, loss.hexdigest(), chars, examples)
 
+        def output(rows):
+            kinds = [own_type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+            columns = zip(*rows, strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
         for batch in batches:
-            done = []
+            done, own_type = [], batch.schema.field("conv_id").type
             for conv_id, formatted, begins, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if state is None or conv_id != current:
                     if state:
@@ -117,9 +122,9 @@ def read_back(turns: DataFrame) -> DataFrame:
                     state[3].update(reply.encode())
                     state[5] += 1
             if done:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in done])
+                yield output(done)
         if state:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row(), strict=True))])
+            yield output([row()])
 
     share_code(turns.sparkSession)
     ordered = turns.sortWithinPartitions("conv_id", "position")

@@ -52,8 +52,11 @@ def scan_secrets(documents: DataFrame, owner: Column | None = None, repository:
     repository = F.struct("source", "lang") if repository is None else repository
     text = F.coalesce("text", F.lit(""))
     tokens = F.filter(find_spans(text, _TOKEN, 3, text.rlike(_TOKEN)), lambda s: s["value"].rlike("[A-Za-z]"))
+    # A token inside a fixed span is already reported.
+    clear = lambda t: ~F.exists("fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     hashed = F.xxhash64(owner.cast("string")).alias("owner"), F.xxhash64(repository).alias("repository")
     found = documents.select("doc_id", *hashed, fixed_spans(text).alias("fixed"), tokens.alias("tokens"))
+    found = found.withColumn("tokens", F.filter("tokens", clear))
     found = keep(found.withColumn("row", F.monotonically_increasing_id()), "secret-spans")
 
     spans = found.select("row", "owner", "repository", F.explode(F.concat("fixed", "tokens")).alias("span"))
@@ -67,12 +70,9 @@ def scan_secrets(documents: DataFrame, owner: Column | None = None, repository:
     added = F.collect_list(F.when(F.col("live") & (F.col("span.kind") == 3), F.col("span")))
     judged = judged.groupBy("row").agg(added.alias("added"), F.count_if("live").alias("n_live"))
 
-    # A token inside a fixed span is already reported.
-    clear = lambda t: ~F.exists("fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    more = F.filter(F.coalesce("added", F.array().cast(SPAN)), clear)
     whole = found.join(judged, "row", "left")
     return whole.select(
-        "doc_id", "fixed", _by_start(F.concat("fixed", more)).alias("spans"), F.coalesce("n_live", F.lit(0)).alias("n_live")
+        "doc_id", "fixed", _by_start(F.concat("fixed", F.coalesce("added", F.array().cast(SPAN)))).alias("spans"), F.coalesce("n_live", F.lit(0)).alias("n_live")
     )
 
 
@@ -89,10 +89,11 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
     joined = documents.join(spans, F.col("doc_id") == F.col("found_id"), "left")
     own = F.when(F.col("doc_id").isNull() & F.col("text").isNotNull(), fixed_spans(F.col("text")))
     found = F.coalesce("found", own, F.array().cast(SPAN))
-    text = F.when(F.size(found) > 0, replace_spans(F.col("text"), found, MARK)).otherwise(F.col("text"))
-    size = F.when(F.size(found) > 0, F.length(text)).otherwise(F.col("n_chars"))
-    changed = {"text": text, "n_chars": size.cast(documents.schema["n_chars"].dataType)}
-    return joined.select(*(changed[c].alias(c) if c in changed else documents[c] for c in documents.columns))
+    others = [documents[c] for c in documents.columns if c != "text"]
+    changed = joined.select(*others, F.when(F.size(found) > 0, replace_spans(F.col("text"), found, MARK)).alias("_new"), "text")
+    size = F.when(F.col("_new").isNull(), F.col("n_chars")).otherwise(F.length("_new"))
+    size = size.cast(documents.schema["n_chars"].dataType)
+    return changed.withColumns({"n_chars": size, "text": F.coalesce("_new", "text")}).select(documents.columns)
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
