@@ -21,7 +21,7 @@ def haversine_distance(lat1, lon1, lat2, lon2, unit: str = "mi") -> Column:
     dlat = p2 - p1
     dlon = F.radians(col_of(lon2)) - F.radians(col_of(lon1))
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(a))
+    miles = F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.least(F.sqrt(a), F.lit(1.0)))
     return miles * F.lit(KM_PER_MILE) if unit == "km" else miles
 
 

@@ -35,6 +35,10 @@ TABLE_SCHEMAS: dict[str, str] = {
         "method STRING, path STRING, status_code INT, response_time DOUBLE, "
         "user_agent STRING, referrer STRING"
     ),
+    "playback_routes": (
+        "route_id BIGINT, user_id STRING, site_code STRING, viewer_latitude DOUBLE, "
+        "viewer_longitude DOUBLE, site_latitude DOUBLE, site_longitude DOUBLE"
+    ),
     "access_log": (
         "access_id BIGINT, access_time TIMESTAMP_NTZ, user_id STRING, dataset_name STRING, "
         "access_type STRING, query STRING"
