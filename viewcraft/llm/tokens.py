@@ -18,13 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from viewcraft.llm.words import text_pieces
-
 VOCABULARY = "byte_bpe_50k.json"
 #: A worker forgets its words once it has this many.
 CACHED_WORDS = 500_000
-#: Texts are encoded in pieces of about this many bytes, or one longer text.
+#: Ids are handed on for about this many bytes of text at once, or one longer text.
 PIECE_BYTES = 1 << 22
+#: Texts are encoded in smaller parts, as encoding takes many times their size.
+ENCODED_BYTES = 1 << 20
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
@@ -99,11 +99,30 @@ def token_ids(content: str) -> TokenIds:
     return TokenIds(content)
 
 
+def _parts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Split a column of texts into rows (first, end) of ``limit`` bytes or one longer text."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    total = np.append(0, np.cumsum(size, dtype=np.int64))
+    first = 0
+    while first < len(texts):
+        end = max(first + 1, int(np.searchsorted(total, total[first] + limit, side="right")) - 1)
+        yield first, end
+        first = end
+
+
 def encoded_pieces(texts: pa.Array, content: str) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Encode a column of texts as (first row, end row, ids, id offsets).
 
     Null texts count as empty.
     """
     encoder = token_ids(content)
-    for first, end, _, _ in text_pieces(texts, PIECE_BYTES):
-        yield first, end, *encoder.encode([t or "" for t in texts.slice(first, end - first).to_pylist()])
+    for first, end in _parts(texts, PIECE_BYTES):
+        piece = texts.slice(first, end - first)
+        ids, sizes = [], [np.zeros(1, dtype=np.int64)]
+        for a, b in _parts(piece, ENCODED_BYTES):
+            some, bounds = encoder.encode([t or "" for t in piece.slice(a, b - a).to_pylist()])
+            ids.append(some)
+            sizes.append(np.diff(bounds))
+        # Arrow keeps freed memory for itself, which adds up beside the executor's heap.
+        pa.default_memory_pool().release_unused()
+        yield first, end, np.concatenate(ids), np.cumsum(np.concatenate(sizes))
