@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewcraft.functions.geo import haversine_distance
-from viewcraft.plans import lineage, quality, utilities
+from viewcraft.plans import lineage, quality, reports, utilities
 from viewcraft.plans.quality import build_dq_report, build_dq_threshold_issues
 
 
@@ -76,6 +76,11 @@ def test_file_inventory_counts_rows(spark, small_dir):
         assert r.row_count == n and r.row_groups >= 1 and r.file_name == f"{name}.parquet"
 
 
+def test_file_inventory_skips_absent_tables(spark, small_dir):
+    found = lineage.file_inventory(spark, small_dir, ("absent", "show_catalog")).collect()
+    assert {r.table_name for r in found} == {"show_catalog"}
+
+
 def test_approximate_reach_is_close(spark, mid_dir):
     approx = utilities.approx_show_reach(spark, mid_dir)
     fact = spark.read.parquet(f"{mid_dir}/watch_sessions.parquet").where(
@@ -142,3 +147,13 @@ def test_landing_csv_reader_matches_table(spark, small_dir, tmp_path):
     a = type_landing_rows(landed).select(*cols)
     b = type_landing_rows(rows).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_reports_do_not_build_session_windows(spark, small_dir):
+    for report in (
+        reports.show_engagement, reports.hourly_pattern, reports.weekday_pattern, reports.period_kpis,
+        reports.user_summary, reports.show_summary, reports.slice_kpis, reports.fact_overview,
+        reports.user_binge_ratio, reports.show_completion, reports.weekday_minutes_pivot, utilities.approx_show_reach,
+    ):
+        plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Window" not in plan and "session_windows" not in plan, report.__name__

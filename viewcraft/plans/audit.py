@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from viewcraft.functions.urls import url_host, url_parameter, url_path
 from viewcraft.operators.joins import bounded_broadcast
 from viewcraft.operators.windows import epoch_micros, with_trailing_count
-from viewcraft.plans.models import fact_from_raw
+from viewcraft.plans.models import stg_sessions
 from viewcraft.session import use_utc
 from viewcraft.settings import DEFAULT_AS_OF, DEFAULT_RATE_LIMIT, ENDPOINT_RATE_LIMITS, RATE_WINDOW_SECONDS
 from viewcraft.sources.broker import distinct_messages, parse_events
@@ -279,7 +279,7 @@ def build_business_metrics(
 def business_metrics_rollup(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Business metrics over sessions, broker messages and landed rows."""
     use_utc(spark)
-    fact = fact_from_raw(spark, data_dir, as_of or DEFAULT_AS_OF)
+    fact = stg_sessions(spark, data_dir, as_of or DEFAULT_AS_OF)
     parsed = parse_events(distinct_messages(read_table(spark, data_dir, "watch_events")))
     landing = type_landing_rows(read_table(spark, data_dir, "session_csv_rows"))
     return build_business_metrics(fact, read_table(spark, data_dir, "show_catalog"), parsed, landing)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewcraft.functions import calendar as cal
 from viewcraft.operators.windows import epoch_micros
-from viewcraft.plans.models import fact_from_raw, raw_sessions
+from viewcraft.plans.models import raw_sessions, stg_sessions
 from viewcraft.session import date_lit, use_utc
 from viewcraft.settings import DEFAULT_AS_OF
 from viewcraft.sources.broker import distinct_messages
@@ -36,7 +36,7 @@ def build_session_calendar(fact: DataFrame) -> DataFrame:
 
 def session_calendar(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Calendar attributes of each fact session's watch date."""
-    return build_session_calendar(fact_from_raw(spark, data_dir, as_of))
+    return build_session_calendar(stg_sessions(spark, data_dir, as_of))
 
 
 def build_session_age(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -9,7 +9,7 @@ from viewcraft.functions.numeric import exact_sum
 from viewcraft.functions.text import nan_to_null
 from viewcraft.operators import checks as ck
 from viewcraft.operators.series import date_spine
-from viewcraft.plans.models import dim_shows, dim_users, fact_from_raw, raw_sessions
+from viewcraft.plans.models import dim_shows, dim_users, fact_from_raw, raw_sessions, stg_sessions
 from viewcraft.session import day_start, days_before_midnight, ts_lit
 from viewcraft.settings import DEFAULT_AS_OF, MAX_MINUTES
 from viewcraft.sources.tables import read_table
@@ -237,7 +237,7 @@ def build_daily_minutes_anomalies(
 def daily_minutes_anomalies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Days of the last two complete weeks whose watch minutes deviate more
     than three moving standard deviations."""
-    return build_daily_minutes_anomalies(fact_from_raw(spark, data_dir, as_of), as_of)
+    return build_daily_minutes_anomalies(stg_sessions(spark, data_dir, as_of), as_of)
 
 
 def build_show_zscore_outliers(fact: DataFrame, sigma: float = 3.0) -> DataFrame:
@@ -252,7 +252,7 @@ def build_show_zscore_outliers(fact: DataFrame, sigma: float = 3.0) -> DataFrame
 
 def show_zscore_outliers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, sigma: float = 3.0) -> DataFrame:
     """Shows whose total minutes lie more than ``sigma`` deviations from the mean."""
-    return build_show_zscore_outliers(fact_from_raw(spark, data_dir, as_of), sigma)
+    return build_show_zscore_outliers(stg_sessions(spark, data_dir, as_of), sigma)
 
 
 def build_show_casing_conflicts(raw: DataFrame) -> DataFrame:

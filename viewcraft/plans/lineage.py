@@ -12,13 +12,14 @@ import os
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcraft.plans.models import raw_sessions
 from viewcraft.session import ts_lit, use_utc, work_dir
 from viewcraft.settings import DEFAULT_AS_OF
-from viewcraft.sources.tables import read_table, table_path
+from viewcraft.sources.tables import read_table
 
 # --------------------------------------------------------------- summary
 
@@ -192,9 +193,13 @@ def file_inventory(spark: SparkSession, data_dir: str, tables: Sequence[str] = I
     the footers are read by the executors, one task per group of files."""
     listed = []
     for name in tables:
-        if os.path.exists(table_path(data_dir, name)) or "://" in data_dir:
-            for f in read_table(spark, data_dir, name).inputFiles():
-                listed.append((name, f))
+        try:
+            files = read_table(spark, data_dir, name).inputFiles()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue  # this folder lacks the table
+        listed += [(name, f) for f in files]
     # Defined here so that it is shipped to the Python workers by value.
     def footer_stats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.fs as pafs

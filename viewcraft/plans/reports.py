@@ -1,7 +1,8 @@
 """Dashboard and API reports over the session fact and the marts.
 
 Every report is a function of ``(spark, data_dir, **parameters)`` that reads
-the raw session table and builds the fact (or a mart) on the way; the
+the raw session table.  Fact reports use none of the fact's window columns, so
+they start from the staged sessions, which hold the same rows; the
 ``build_*`` variants take an already built DataFrame, so a deployment that
 stores the models can run the reports over the stored tables instead.
 
@@ -23,11 +24,10 @@ from viewcraft.functions.numeric import exact_avg, exact_sum
 from viewcraft.functions.text import nan_to_null
 from viewcraft.operators.topk import global_row_number, top_k, top_k_per_group
 from viewcraft.plans.models import (
-    build_stg_sessions,
-    fact_from_raw,
     mart_content_analytics,
     mart_user_analytics,
     raw_sessions,
+    stg_sessions,
 )
 from viewcraft.session import date_lit, days_before_midnight
 from viewcraft.settings import DEFAULT_AS_OF
@@ -127,7 +127,7 @@ def build_show_engagement(fact: DataFrame) -> DataFrame:
 
 def show_engagement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-show mean engagement and mean watch minutes."""
-    return build_show_engagement(fact_from_raw(spark, data_dir, as_of))
+    return build_show_engagement(stg_sessions(spark, data_dir, as_of))
 
 
 def build_hourly_pattern(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def build_hourly_pattern(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int | None
 
 def hourly_pattern(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int | None = None) -> DataFrame:
     """Sessions and mean minutes by hour of day, optionally over a trailing period."""
-    return build_hourly_pattern(fact_from_raw(spark, data_dir, as_of), as_of, days)
+    return build_hourly_pattern(stg_sessions(spark, data_dir, as_of), as_of, days)
 
 
 def build_weekday_pattern(fact: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def build_weekday_pattern(fact: DataFrame) -> DataFrame:
 
 def weekday_pattern(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sessions and binge sessions by weekday, Monday = 1."""
-    return build_weekday_pattern(fact_from_raw(spark, data_dir, as_of))
+    return build_weekday_pattern(stg_sessions(spark, data_dir, as_of))
 
 
 def build_freshness_summary(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -200,7 +200,7 @@ def build_metric_histogram(fact: DataFrame, metrics: Sequence[tuple[str, int]] =
 
 def metric_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Equal-width histograms of session minutes (30 bins) and engagement (20 bins)."""
-    return build_metric_histogram(fact_from_raw(spark, data_dir, as_of))
+    return build_metric_histogram(stg_sessions(spark, data_dir, as_of))
 
 
 def build_engaged_users(fact: DataFrame, min_sessions: int = 5) -> DataFrame:
@@ -215,7 +215,7 @@ def build_engaged_users(fact: DataFrame, min_sessions: int = 5) -> DataFrame:
 
 def engaged_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, min_sessions: int = 5) -> DataFrame:
     """Users with more than five sessions, ranked by mean engagement."""
-    return build_engaged_users(fact_from_raw(spark, data_dir, as_of), min_sessions)
+    return build_engaged_users(stg_sessions(spark, data_dir, as_of), min_sessions)
 
 
 def _kpis(rows: DataFrame) -> DataFrame:
@@ -244,7 +244,7 @@ def period_kpis(
     user_id: str | None = None, show_name: str | None = None,
 ) -> DataFrame:
     """Headline KPIs for a trailing period, optionally for one user or show."""
-    return build_period_kpis(fact_from_raw(spark, data_dir, as_of), as_of, days, user_id, show_name)
+    return build_period_kpis(stg_sessions(spark, data_dir, as_of), as_of, days, user_id, show_name)
 
 
 def build_top_shows_by_sessions(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7, k: int = 10) -> DataFrame:
@@ -257,7 +257,7 @@ def build_top_shows_by_sessions(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int
 
 def top_shows_by_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 7, k: int = 10) -> DataFrame:
     """The shows with the most sessions in a trailing period."""
-    return build_top_shows_by_sessions(fact_from_raw(spark, data_dir, as_of), as_of, days, k)
+    return build_top_shows_by_sessions(stg_sessions(spark, data_dir, as_of), as_of, days, k)
 
 
 def build_recent_activity(stg: DataFrame, as_of=DEFAULT_AS_OF, days: int = 7, k: int = 20) -> DataFrame:
@@ -271,7 +271,7 @@ def recent_activity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, day
     """The latest sessions of the fact in a trailing period.  The fact has a
     row for each staged session, so the staged rows (which keep the load
     time used as the last tie-breaker) are ranked."""
-    return build_recent_activity(build_stg_sessions(raw_sessions(spark, data_dir), as_of), as_of, days, k)
+    return build_recent_activity(stg_sessions(spark, data_dir, as_of), as_of, days, k)
 
 
 def build_user_summary(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, user_id: str | None = None) -> DataFrame:
@@ -289,7 +289,7 @@ def build_user_summary(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, use
 
 def user_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30, user_id: str | None = None) -> DataFrame:
     """Per-user activity summary over a trailing period."""
-    return build_user_summary(fact_from_raw(spark, data_dir, as_of), as_of, days, user_id)
+    return build_user_summary(stg_sessions(spark, data_dir, as_of), as_of, days, user_id)
 
 
 def build_user_favorite_shows(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 10) -> DataFrame:
@@ -302,7 +302,7 @@ def build_user_favorite_shows(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int =
 
 def user_favorite_shows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 10) -> DataFrame:
     """Each user's most-watched shows in a trailing period."""
-    return build_user_favorite_shows(fact_from_raw(spark, data_dir, as_of), as_of, days, k)
+    return build_user_favorite_shows(stg_sessions(spark, data_dir, as_of), as_of, days, k)
 
 
 def build_show_summary(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, show_name: str | None = None) -> DataFrame:
@@ -321,7 +321,7 @@ def build_show_summary(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, sho
 
 def show_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30, show_name: str | None = None) -> DataFrame:
     """Per-show activity summary over a trailing period."""
-    return build_show_summary(fact_from_raw(spark, data_dir, as_of), as_of, days, show_name)
+    return build_show_summary(stg_sessions(spark, data_dir, as_of), as_of, days, show_name)
 
 
 def build_show_top_viewers(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 10) -> DataFrame:
@@ -336,7 +336,7 @@ def build_show_top_viewers(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30,
 
 def show_top_viewers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 10) -> DataFrame:
     """Each show's heaviest viewers by sessions in a trailing period."""
-    return build_show_top_viewers(fact_from_raw(spark, data_dir, as_of), as_of, days, k)
+    return build_show_top_viewers(stg_sessions(spark, data_dir, as_of), as_of, days, k)
 
 
 def build_slice_kpis(fact: DataFrame, start_date, end_date, users="All", shows="All") -> DataFrame:
@@ -359,7 +359,7 @@ def slice_kpis(
     users="All", shows="All", as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
     """KPIs for a dashboard slice: inclusive date range, optional user and show lists."""
-    return build_slice_kpis(fact_from_raw(spark, data_dir, as_of), start_date, end_date, users, shows)
+    return build_slice_kpis(stg_sessions(spark, data_dir, as_of), start_date, end_date, users, shows)
 
 
 def build_table_stats(raw: DataFrame) -> DataFrame:
@@ -389,7 +389,7 @@ def build_fact_overview(fact: DataFrame) -> DataFrame:
 
 def fact_overview(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Users, sessions, minutes, mean engagement and binge share of the fact."""
-    return build_fact_overview(fact_from_raw(spark, data_dir, as_of))
+    return build_fact_overview(stg_sessions(spark, data_dir, as_of))
 
 
 def build_top_shows_by_watch_time(fact: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 10) -> DataFrame:
@@ -402,7 +402,7 @@ def build_top_shows_by_watch_time(fact: DataFrame, as_of=DEFAULT_AS_OF, days: in
 
 def top_shows_by_watch_time(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days: int = 30, k: int = 10) -> DataFrame:
     """The shows with the most watch minutes over the last 30 days."""
-    return build_top_shows_by_watch_time(fact_from_raw(spark, data_dir, as_of), as_of, days, k)
+    return build_top_shows_by_watch_time(stg_sessions(spark, data_dir, as_of), as_of, days, k)
 
 
 def build_top_shows_by_engagement(fact: DataFrame, k: int = 10) -> DataFrame:
@@ -415,7 +415,7 @@ def build_top_shows_by_engagement(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def top_shows_by_engagement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """The shows with the highest mean engagement."""
-    return build_top_shows_by_engagement(fact_from_raw(spark, data_dir, as_of), k)
+    return build_top_shows_by_engagement(stg_sessions(spark, data_dir, as_of), k)
 
 
 def build_activity_distribution(fact: DataFrame, k: int = 10) -> DataFrame:
@@ -427,7 +427,7 @@ def build_activity_distribution(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def activity_distribution(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """The most common sessions-per-user counts and how many users have each."""
-    return build_activity_distribution(fact_from_raw(spark, data_dir, as_of), k)
+    return build_activity_distribution(stg_sessions(spark, data_dir, as_of), k)
 
 
 def build_user_binge_ratio(fact: DataFrame) -> DataFrame:
@@ -437,7 +437,7 @@ def build_user_binge_ratio(fact: DataFrame) -> DataFrame:
 
 def user_binge_ratio(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-user binge sessions, total sessions and their ratio."""
-    return build_user_binge_ratio(fact_from_raw(spark, data_dir, as_of))
+    return build_user_binge_ratio(stg_sessions(spark, data_dir, as_of))
 
 
 def build_show_completion(fact: DataFrame) -> DataFrame:
@@ -448,7 +448,7 @@ def build_show_completion(fact: DataFrame) -> DataFrame:
 
 def show_completion(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-show mean completion rate and view count."""
-    return build_show_completion(fact_from_raw(spark, data_dir, as_of))
+    return build_show_completion(stg_sessions(spark, data_dir, as_of))
 
 
 def build_distinct_values(fact: DataFrame) -> DataFrame:
@@ -471,7 +471,7 @@ def build_distinct_values(fact: DataFrame) -> DataFrame:
 
 def distinct_shows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sorted lists of distinct show names and users, as dashboard filters use."""
-    return build_distinct_values(fact_from_raw(spark, data_dir, as_of))
+    return build_distinct_values(stg_sessions(spark, data_dir, as_of))
 
 
 def build_weekday_minutes_pivot(fact: DataFrame) -> DataFrame:
@@ -487,7 +487,7 @@ def build_weekday_minutes_pivot(fact: DataFrame) -> DataFrame:
 
 def weekday_minutes_pivot(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each user's watch minutes pivoted into one column per weekday."""
-    return build_weekday_minutes_pivot(fact_from_raw(spark, data_dir, as_of))
+    return build_weekday_minutes_pivot(stg_sessions(spark, data_dir, as_of))
 
 
 def build_capped_scores(stg: DataFrame) -> DataFrame:
@@ -501,7 +501,7 @@ def build_capped_scores(stg: DataFrame) -> DataFrame:
 
 def engagement_capped_score(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every staged session scored with the capped engagement formula."""
-    return build_capped_scores(build_stg_sessions(raw_sessions(spark, data_dir), as_of))
+    return build_capped_scores(stg_sessions(spark, data_dir, as_of))
 
 
 def engagement_blend_score(spark: SparkSession, data_dir: str) -> DataFrame:
