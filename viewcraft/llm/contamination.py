@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents.
 
-A benchmark item is looked for with SimHash fingerprints of word windows.  The
-window is as long as the item, rounded down to one of ``WINDOWS`` lengths; its
-first and its last window are indexed, so one of them survives an edit near
-either end.  Fingerprints have four blocks of 16 bits.  Two fingerprints that
+A benchmark item is looked for with SimHash fingerprints of word windows.  A
+passage that is similar enough to count still has a run of the item's words
+without any edit.  Each item is indexed by windows so short and so close
+together that every such run holds a whole one.  Fingerprints have four blocks of 16 bits.  Two fingerprints that
 differ in at most ``RADIUS`` bits differ in at most one bit of some block, so
 looking up each block with up to one flipped bit finds all of them.  The
 passage at a found place is then compared with the item, by five-word
@@ -25,7 +25,7 @@ from viewcraft.llm.corpus import read_corpus
 from viewcraft.llm.words import Words, text_pieces
 
 SHINGLE_WORDS = 5
-WINDOWS = (5, 6, 7, 8, 10, 12, 16, 20, 24, 32, 48, 64, 96, 120)
+WINDOWS = (5, 6, 7, 8, 10, 12, 16, 20, 24)
 RADIUS = 7
 SIMILARITY = 0.8
 #: The index that tasks get holds at most this many items; more take more passes.
@@ -66,6 +66,24 @@ def _fingerprints(sums: list[np.ndarray], size: int) -> np.ndarray:
     return out
 
 
+def _intact_run(count: int) -> int:
+    """Words that stay together in any passage similar enough to an item of ``count`` words.
+
+    A word missing at an edge costs one shingle.  An edit further inside costs all
+    shingles around a word and brings in new ones, but splits the words in two.
+    """
+    spare = (1 - SIMILARITY) * (count - SHINGLE_WORDS + 1) + 1e-9
+    inside = SHINGLE_WORDS + SIMILARITY * (SHINGLE_WORDS - 1)
+    return min(-(-(count - k - int(spare - k * inside)) // (k + 1)) for k in range(int(spare / inside) + 1))
+
+
+def _item_windows(count: int) -> tuple[int, list[int]]:
+    """Length and first words of the windows that index an item of ``count`` words."""
+    run = _intact_run(count)
+    size = max(w for w in WINDOWS if w <= max(3 * run // 4, WINDOWS[0]))
+    return size, [*range(0, count - size, run - size + 1), count - size]
+
+
 def build_index(items: list[tuple[int, str | None]]) -> ItemIndex:
     """Index (id, lower-case text) items; those of fewer than five words can't be told from
     ordinary prose and are left out."""
@@ -76,9 +94,9 @@ def build_index(items: list[tuple[int, str | None]]) -> ItemIndex:
         count = len(words.hash)
         if item is None or count < SHINGLE_WORDS:
             continue
-        size = max(w for w in WINDOWS if w <= count)
+        size, firsts = _item_windows(count)
         prints = _fingerprints(_bit_sums(words), size)
-        windows.setdefault(size, []).extend((prints[at], len(ids), at) for at in {0, count - size})
+        windows.setdefault(size, []).extend((prints[at], len(ids), at) for at in firsts)
         ids.append(item)
         kept.append(words.hash)
     columns = lambda rows: tuple(np.array(c, dtype=t) for c, t in zip(zip(*rows), (np.uint64, int, int), strict=True))
