@@ -1,7 +1,7 @@
 """Finding credentials in documents, and telling live ones from examples.
 
 Fixed patterns find assignments, access keys and long hexadecimal strings.
-Other long tokens of letters and digits are candidates: their hashes are
+Other long tokens and base64 runs are candidates: their hashes are
 counted over the whole corpus by distinct repositories and owners.  A token
 that many owners have is a copied example; one that a single owner has looks
 live and is reported too.
@@ -20,6 +20,13 @@ _NAMES = "(?i:password|passwd|secret|token|api_?key)"
 _ASSIGN = _NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Runs of 20 and more letters, digits, ``_`` and ``-`` that hold a digit.
 _TOKEN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+"
+#: Runs of 20 and more base64 characters that hold ``+`` or ``/``, both letter cases and a
+#: digit.  Names with dots, as in links and files, aren't base64; other paths are left to
+#: the count of owners.
+_BASE64 = (
+    r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9]*+[+/])(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])(?=[A-Za-z+/]*+[0-9])"
+    r"[A-Za-z0-9+/]{20,}+={0,2}+(?![A-Za-z0-9_-]|\.[A-Za-z0-9])"
+)
 #: A token looks live if no more owners and repositories than this have it.
 LIVE_OWNERS, LIVE_REPOSITORIES = 1, 2
 MARK = "<secret>"
@@ -52,6 +59,7 @@ def scan_secrets(documents: DataFrame, owner: Column | None = None, repository:
     repository = F.struct("source", "lang") if repository is None else repository
     text = F.coalesce("text", F.lit(""))
     tokens = F.filter(find_spans(text, _TOKEN, 3, text.rlike(_TOKEN)), lambda s: s["value"].rlike("[A-Za-z]"))
+    tokens = F.concat(tokens, find_spans(text, _BASE64, 3, text.rlike(_BASE64)))
     # A token inside a fixed span is already reported.
     clear = lambda t: ~F.exists("fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     hashed = F.xxhash64(owner.cast("string")).alias("owner"), F.xxhash64(repository).alias("repository")
@@ -68,7 +76,11 @@ def scan_secrets(documents: DataFrame, owner: Column | None = None, repository:
     live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
     judged = spans.join(spread, "value").withColumn("live", live)
     added = F.collect_list(F.when(F.col("live") & (F.col("span.kind") == 3), F.col("span")))
-    judged = judged.groupBy("row").agg(added.alias("added"), F.count_if("live").alias("n_live"))
+    judged = judged.groupBy("row").agg(added.alias("added"), F.count_if(F.col("live") & (F.col("span.kind") != 3)).alias("n_live"))
+    # Of a base64 run and a token inside it, the run is reported.
+    inside = lambda s: F.exists("added", lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"]))
+    judged = judged.withColumn("added", F.filter("added", lambda s: ~inside(s)))
+    judged = judged.withColumn("n_live", F.col("n_live") + F.size("added"))
 
     whole = found.join(judged, "row", "left")
     return whole.select(
