@@ -73,23 +73,35 @@ def _cut_down(pieces: list[Piece], tiers: tuple[int, ...]) -> list[tuple[int, li
     return windows
 
 
+def deal_steps(count: int, before: int, window: int) -> list[int]:
+    """Steps of ``count`` windows of one size that follow ``before`` earlier ones.
+
+    Every step gets ``STEP_TOKENS`` tokens before a later one is begun by the
+    next call; within a call, neighbouring windows go to different steps.
+    """
+    place, size = np.arange(before, before + count), max(1, STEP_TOKENS // window)
+    return (place // size)[np.argsort(place % size, kind="stable")].tolist()
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIERS) -> DataFrame:
     """Tokenise ``documents`` and pack all of their ids into windows.
 
     Returns one row for each piece of a document: ``doc_id``, ``start`` and
     ``length`` in the document's ids, ``doc_tokens`` (its ids, end id
     included), the ``sequence_id`` and ``offset`` where the piece lies, the
-    ``window`` size, the training ``step`` and the piece's ``ids`` as
+    ``window`` size, the training ``step`` (windows of one size, ``STEP_TOKENS``
+    tokens but for the last of each size and input partition) and the piece's ``ids`` as
     little-endian unsigned 32-bit integers.  A null or empty text is packed as
     its end id.  Repeated rows are packed once each; columns other than
     ``doc_id`` and ``text`` are not read.  Texts are packed where they are
     read, some megabytes at a time, without a shuffle; ``sequence_id`` joins
-    the number of the input partition and a counter, so a repeated task gives
-    the same ids.
+    the number of the input partition and a counter, and so does ``step``, so a
+    repeated task gives the same ids.
     """
 
     def pack(batches):
-        sequence = TaskContext.get().partitionId() << 40
+        sequence = first_step = TaskContext.get().partitionId() << 40
+        dealt = dict.fromkeys(tiers, 0)
         for batch in batches:
             for first, end, ids, bounds in encoded_pieces(batch.column("text"), tokenizer):
                 ids = np.insert(ids, bounds[1:], END_ID).astype("<u4")
@@ -97,14 +109,14 @@ def pack_documents(documents: DataFrame, tokenizer: str, tiers: tuple[int, ...]
                 sizes = np.diff(bounds)
                 rows = []
                 windows = pack_windows(sizes.tolist(), tiers)
-                steps = {t: max(1, -(-t * sum(w == t for w, _ in windows) // STEP_TOKENS)) for t in tiers}
-                dealt = dict.fromkeys(tiers, 0)
+                counts = {t: sum(w == t for w, _ in windows) for t in tiers}
+                steps = {t: iter(deal_steps(counts[t], dealt[t], t)) for t in tiers}
+                dealt = {t: dealt[t] + counts[t] for t in tiers}
                 for window, pieces in windows:
-                    offset = 0
+                    offset, step = 0, first_step + next(steps[window]) * len(tiers) + tiers.index(window)
                     for doc, at, size in pieces:
-                        rows.append((doc, at, size, sizes[doc], sequence, offset, window, dealt[window] % steps[window]))
+                        rows.append((doc, at, size, sizes[doc], sequence, offset, window, step))
                         offset += size
-                    dealt[window] += 1
                     sequence += 1
                 doc, *columns = (np.array(c, dtype=np.int64) for c in zip(*rows, strict=True))
                 begin = 4 * (bounds[doc] + columns[0])
