@@ -68,7 +68,8 @@ def scan_secrets(documents: DataFrame, owner: Column | None = None, repository:
     found = keep(found.withColumn("row", F.monotonically_increasing_id()), "secret-spans")
 
     spans = found.select("row", "owner", "repository", F.explode(F.concat("fixed", "tokens")).alias("span"))
-    value = F.xxhash64(F.regexp_extract("span.value", r"([^\x20\"':=]+)$", 1)).alias("value")
+    assigned = F.when(F.col("span.kind") == 0, F.regexp_extract("span.value", _ASSIGN, 1))
+    value = F.xxhash64(F.coalesce(assigned, "span.value")).alias("value")
     spans = spans.select("row", "owner", "repository", "span", value)
     # Copies of one value by one owner are merged before they are shuffled.
     held = spans.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
