@@ -7,7 +7,8 @@ import tempfile
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import viewcraft
 from viewcraft.session import work_dir
@@ -36,6 +37,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def text_hash() -> Column:
+    """A short stand-in for column ``text``, for joins; null texts count as empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and
     read it back, so that several later reads see the same rows and a lost

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcraft.llm.corpus import keep, read_corpus
+from viewcraft.llm.corpus import keep, read_corpus, text_hash
 
 #: Characters that don't count at either end of a line.
 MARGIN = " \t\n\v\f\r"
@@ -22,10 +22,6 @@ def _lines(text: str | Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _text_hash() -> Column:
-    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-
-
 def line_hashes(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     """One row (``doc_id``, ``text_hash``, ``place``, ``line``) for each line whose
     key has ``min_chars`` characters or more; ``line`` is the key's hash.
@@ -34,7 +30,7 @@ def line_hashes(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     in lower case.
     """
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    lines = documents.select("doc_id", _text_hash().alias("text_hash"), F.posexplode(_lines(lowered)).alias("place", "key"))
+    lines = documents.select("doc_id", text_hash().alias("text_hash"), F.posexplode(_lines(lowered)).alias("place", "key"))
     lines = lines.withColumn("key", F.btrim("key", F.lit(MARGIN)))
     return lines.where(F.char_length("key") >= min_chars).select(
         "doc_id", "text_hash", "place", F.unhex(F.md5("key")).alias("line")
@@ -58,7 +54,8 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_chars: i
     # documents share over many tasks.
     holders = lines.select("line", "doc_id").distinct()
     shared = holders.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_id"))
-    shared = shared.where(F.col("holders") >= min_documents).drop("holders")
+    # Stored, so that Spark can split the rows of a frequent line in the join.
+    shared = keep(shared.where(F.col("holders") >= min_documents).drop("holders"), "shared-lines")
     dropped = (
         lines.join(shared, "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
@@ -66,7 +63,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 2, min_chars: i
         .agg(F.collect_set("place").alias("dropped"))
         .withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"})
     )
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _text_hash().alias("hash"))
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_hash().alias("hash"))
     rows = rows.join(dropped, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("hash") == F.col("own_hash")), "left")
     rows = rows.withColumn("lines", _lines(F.col("row.text")))
     places = F.sequence(F.lit(0), F.size("lines") - 1)

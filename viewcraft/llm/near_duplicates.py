@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcraft.llm.components import components
-from viewcraft.llm.corpus import keep, read_corpus, share_code
+from viewcraft.llm.corpus import keep, read_corpus, share_code, text_hash
 from viewcraft.llm.words import Words, mix, repeated, text_pieces
 
 SHINGLE_WORDS = 5
@@ -198,6 +198,18 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     )
 
 
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of similar texts, that with the smallest id.
+
+    Rows without id stay, and so do texts without words.  Of repeated rows, which
+    agree in id and text, one stays.
+    """
+    copies = near_duplicates(documents).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    left = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    repeated = documents.groupBy("doc_id", text_hash().alias("hash")).agg(F.count("*").alias("rows")).where("rows > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by near-equal text."""
     return near_duplicates(read_corpus(spark, data_dir, "documents"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcraft.llm.corpus import keep, read_corpus
+from viewcraft.llm.corpus import keep, read_corpus, text_hash
 from viewcraft.llm.spans import SPAN, count_kind, describe, find_spans, replace_spans
 
 KINDS = ("assign", "access", "hex", "token")
@@ -49,7 +49,7 @@ def _by_start(spans: Column) -> Column:
 def scan_secrets(documents: DataFrame, owner: Column | None = None, repository: Column | None = None) -> DataFrame:
     """Secrets of each row of ``documents``.
 
-    Returns ``doc_id``, ``fixed`` and ``spans`` (arrays of spans, the latter with
+    Returns ``doc_id``, ``text_hash`` (see :func:`~viewcraft.llm.corpus.text_hash`), ``fixed`` and ``spans`` (arrays of spans, the latter with
     live-looking tokens added) and ``n_live``, the number of spans whose value no
     other owner has.  ``owner`` defaults to ``source`` and ``repository`` to source
     and language; null owners count as one owner.  A null or empty text has no
@@ -63,7 +63,7 @@ def scan_secrets(documents: DataFrame, owner: Column | None = None, repository:
     # A token inside a fixed span is already reported.
     clear = lambda t: ~F.exists("fixed", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     hashed = F.xxhash64(owner.cast("string")).alias("owner"), F.xxhash64(repository).alias("repository")
-    found = documents.select("doc_id", *hashed, fixed_spans(text).alias("fixed"), tokens.alias("tokens"))
+    found = documents.select("doc_id", text_hash().alias("text_hash"), *hashed, fixed_spans(text).alias("fixed"), tokens.alias("tokens"))
     found = found.withColumn("tokens", F.filter("tokens", clear))
     found = keep(found.withColumn("row", F.monotonically_increasing_id()), "secret-spans")
 
@@ -85,28 +85,28 @@ def scan_secrets(documents: DataFrame, owner: Column | None = None, repository:
 
     whole = found.join(judged, "row", "left")
     return whole.select(
-        "doc_id", "fixed", _by_start(F.concat("fixed", F.coalesce("added", F.array().cast(SPAN)))).alias("spans"), F.coalesce("n_live", F.lit(0)).alias("n_live")
+        "doc_id", "text_hash", "fixed", _by_start(F.concat("fixed", F.coalesce("added", F.array().cast(SPAN)))).alias("spans"), F.coalesce("n_live", F.lit(0)).alias("n_live")
     )
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with all secrets in ``text`` replaced by a mark.
 
-    ``n_chars`` is set to the new length where a text changes.  All rows stay;
-    rows that share an id get the spans of their own text only if the texts are
-    equal, so ids should be unique.  Rows without id are scanned with the fixed
-    patterns alone.
+    ``n_chars``, if there is one, is set to the new length where a text changes.
+    All rows and columns stay.  Each row gets the spans of its own text, also
+    where ids are missing or shared; a null or empty text stays as it is.
     """
-    spans = scan_secrets(documents).where((F.size("spans") > 0) & F.col("doc_id").isNotNull())
-    spans = spans.select(F.col("doc_id").alias("found_id"), F.col("spans").alias("found")).dropDuplicates(["found_id"])
-    joined = documents.join(spans, F.col("doc_id") == F.col("found_id"), "left")
-    own = F.when(F.col("doc_id").isNull() & F.col("text").isNotNull(), fixed_spans(F.col("text")))
-    found = F.coalesce("found", own, F.array().cast(SPAN))
-    others = [documents[c] for c in documents.columns if c != "text"]
-    changed = joined.select(*others, F.when(F.size(found) > 0, replace_spans(F.col("text"), found, MARK)).alias("_new"), "text")
-    size = F.when(F.col("_new").isNull(), F.col("n_chars")).otherwise(F.length("_new"))
-    size = size.cast(documents.schema["n_chars"].dataType)
-    return changed.withColumns({"n_chars": size, "text": F.coalesce("_new", "text")}).select(documents.columns)
+    found = scan_secrets(documents).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+    found = found.select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"), "spans")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_hash().alias("hash"))
+    rows = rows.join(found, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("hash") == F.col("own_hash")), "left")
+    clean = F.when(F.col("spans").isNotNull(), replace_spans(F.col("row.text"), F.col("spans"), MARK))
+    rows = rows.select("row", clean.alias("clean"))
+    new = {"text": F.coalesce("clean", "row.text")}
+    if "n_chars" in documents.columns:
+        size = F.length("clean").cast(documents.schema["n_chars"].dataType)
+        new["n_chars"] = F.coalesce(size, "row.n_chars")
+    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in documents.columns))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
