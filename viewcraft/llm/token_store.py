@@ -79,7 +79,7 @@ class EliasFano:
         return (ones - np.arange(self.count)) << self.low_bits | self._low(0, self.count)
 
 
-_SEGMENT = "part int, segment int, n_ids long, doc_ids array<{}>, ids binary, count int, low_bits int, low binary, high binary, samples binary"
+_SEGMENT = "part int, segment int, before long, n_ids long, doc_ids array<{}>, ids binary, count int, low_bits int, low binary, high binary, samples binary"
 
 
 def write_store(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -92,15 +92,15 @@ def write_store(documents: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def segments(batches):
-        part, segment = TaskContext.get().partitionId(), 0
+        part, segment, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
             for first, end, ids, bounds in encoded_pieces(batch.column("text"), tokenizer):
                 ids = np.insert(ids, bounds[1:], END_ID).astype("<u4")
                 ends = EliasFano.of((bounds + np.arange(len(bounds)))[1:])
                 own = batch.column("doc_id").slice(first, end - first).to_pylist()
-                row = (part, segment, len(ids), own, ids.tobytes(), *vars(ends).values())
+                row = (part, segment, before, len(ids), own, ids.tobytes(), *vars(ends).values())
                 yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(row, arrow, strict=True)], schema=arrow)
-                segment += 1
+                segment, before = segment + 1, before + len(ids)
 
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -113,19 +113,15 @@ def write_store(documents: DataFrame, tokenizer: str) -> DataFrame:
     return keep(ordered.mapInArrow(segments, schema), "token-store")
 
 
-def segment_starts(store: DataFrame) -> DataFrame:
-    """The number of ids before each segment of a store.
+def partition_starts(store: DataFrame) -> DataFrame:
+    """The number of ids (``base``) before each partition of a store.
 
-    Totals are summed up within partitions and then over partitions, so only
-    one row for each partition meets in one task.
+    Segments say how many ids come before them in their partition, so only one
+    row for each partition meets in one task.
     """
-    sizes = store.select("part", "segment", "n_ids")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("total"))
-    parts = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    inner = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    own = sizes.withColumn("inner", F.coalesce(F.sum("n_ids").over(inner), F.lit(0)))
-    return own.join(parts, "part").select("part", "segment", (F.col("base") + F.col("inner")).alias("first_id"))
+    parts = store.groupBy("part").agg(F.sum("n_ids").alias("total"))
+    return parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
 
 
 def read_documents(store: DataFrame) -> DataFrame:
@@ -138,14 +134,15 @@ def read_documents(store: DataFrame) -> DataFrame:
                 bounds = np.append(0, ends)
                 raw = memoryview(row["ids"])
                 sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(bounds[:-1].tolist(), ends.tolist(), strict=True)]
-                columns = [pa.array(row["doc_ids"], kind), pa.array(bounds[:-1] + row["first_id"]), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())]
+                columns = [pa.array(row["doc_ids"], kind), pa.array(bounds[:-1] + row["base"] + row["before"]), pa.array(np.diff(bounds)), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     own = store.schema["doc_ids"].dataType.elementType
     kind = to_arrow_type(own)
-    placed = store.join(segment_starts(store), ["part", "segment"])
+    # One row for each partition; broadcasting it leaves the ids where they are.
+    placed = store.join(F.broadcast(partition_starts(store)), "part")
     return placed.mapInArrow(read, f"doc_id {own.simpleString()}, start long, n_tokens long, ids_crc32 long")
 
 

@@ -20,12 +20,9 @@ import pyarrow.compute as pc
 
 VOCABULARY = "byte_bpe_50k.json"
 #: A worker forgets its words once it has this many.
-CACHED_WORDS = 500_000
-#: Ids are handed on for about this many bytes of text at once, or one longer text.
+CACHED_WORDS = 1_000_000
+#: Texts are encoded this many bytes at a time, or one longer text.
 PIECE_BYTES = 1 << 22
-#: Texts are encoded in smaller parts, as encoding takes many times their size.
-ENCODED_BYTES = 1 << 20
-_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -37,59 +34,69 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class TokenIds:
-    """Encodes texts; strings of special tokens inside texts are plain text."""
+    """Encodes texts as the tokenizer does, special tokens inside texts included."""
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.known: dict[str, bytes] = {}
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # A space before another white-space character or at the end of a text
+        # isn't a place to cut at, and special tokens may hold any character.
+        self.uncut = "|".join([r" (?:[\s\p{Z}\x0b\x1c-\x1f\x85]|\z)", *special])
+        # Words met after a space; word i has the ids from begin[i] to begin[i + 1].
+        self.words = pa.array([], pa.large_string())
+        self.ids, self.begin = np.empty(0, dtype="<u4"), np.zeros(1, dtype=np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4") for x in found]
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of words that each follow a space."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = words
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct words stand among the known ones; new ones are encoded first."""
+        place = pc.index_in(words, value_set=self.words)
+        new = words.filter(pc.is_null(place))
+        if len(self.words) + len(new) > CACHED_WORDS and len(new) < len(words):
+            self.words, self.ids, self.begin = self.words[:0], self.ids[:0], self.begin[:1]
+            return self._places(words)
+        ids, begin = [self.ids], [self.begin]
         for first in range(0, len(new), 1000):
-            some = new[first : first + 1000]
-            ids = self._encode([" " + " ".join(some)])[0]
-            bounds = [*(4 * np.flatnonzero(self.starts_word[ids])).tolist(), 4 * len(ids)]
-            raw = ids.tobytes()
-            self.known.update((w, raw[a:b]) for w, a, b in zip(some, bounds[:-1], bounds[1:], strict=True))
-        return [self.known[w] for w in words]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            some = new.slice(first, 1000)
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), pa.scalar(" ", pa.large_string()))[0].as_py()
+            own = self._encode([" " + joined])[0]
+            begin.append(begin[-1][-1] + np.append(np.flatnonzero(self.starts_word[own])[1:], len(own)))
+            ids.append(own)
+        place = place.to_numpy(zero_copy_only=False).copy()
+        place[np.isnan(place)] = np.arange(len(self.words), len(self.words) + len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids, self.begin = np.concatenate(ids), np.concatenate(begin)
+        return place.astype(np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids begin."""
-        heads, tails = [], []
-        for text in texts:
-            # A space before another white-space character or at the end of the
-            # text isn't a place to cut at; such texts are encoded whole.
-            head, space, tail = (text, "", "") if _LOOSE_SPACE.search(text) else text.partition(" ")
-            heads.append(head)
-            tails.append(tail if space else None)
-        split = pc.split_pattern(pa.array(tails, pa.large_string()), " ")
-        words = split.flatten().dictionary_encode()
-        pool = [x.tobytes() for x in self._encode(heads)] + self._words(words.dictionary.to_pylist())
-        count = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        first = np.cumsum(count + 1) - count - 1  # where each text's head stands among heads and words
-        item = np.empty(len(texts) + int(count.sum()), dtype=np.int64)
-        is_word = np.ones(len(item), dtype=bool)
-        is_word[first] = False
-        item[first] = np.arange(len(texts))
-        item[is_word] = words.indices.to_numpy(zero_copy_only=False) + len(texts)
-        size = np.fromiter((len(x) // 4 for x in pool), dtype=np.int64, count=len(pool))
-        place, length = (np.cumsum(size) - size)[item], size[item]
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        whole = pc.match_substring_regex(texts, self.uncut)
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        count = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        first = np.cumsum(count) - count
+        words = split.flatten()
+        heads = self._encode(pc.if_else(whole, texts, words.take(pa.array(first))).to_pylist())
+
+        # Only first words can be empty, and those have ids of their own.
+        coded = words.dictionary_encode()
+        filled = pc.not_equal(coded.dictionary, "")
+        place = np.zeros(len(filled), dtype=np.int64)
+        place[filled.to_numpy(zero_copy_only=False)] = self._places(coded.dictionary.filter(filled))
+        item = place[coded.indices.to_numpy()]
+        item[first] = len(self.words) + np.arange(len(texts))
+        size = np.concatenate([np.diff(self.begin), [len(x) for x in heads]]).astype(np.int64)
+        begin = (np.cumsum(size) - size)[item]
+        length = size[item]
         end = np.cumsum(length)
-        ids = np.frombuffer(b"".join(pool), dtype="<u4")[np.repeat(place - end + length, length) + np.arange(length.sum())]
+        ids = np.concatenate([self.ids, *heads])[np.repeat(begin - end + length, length) + np.arange(length.sum())]
         return ids, np.append((end - length)[first], len(ids))
 
 
@@ -117,12 +124,7 @@ def encoded_pieces(texts: pa.Array, content: str) -> Iterator[tuple[int, int, np
     """
     encoder = token_ids(content)
     for first, end in _parts(texts, PIECE_BYTES):
-        piece = texts.slice(first, end - first)
-        ids, sizes = [], [np.zeros(1, dtype=np.int64)]
-        for a, b in _parts(piece, ENCODED_BYTES):
-            some, bounds = encoder.encode([t or "" for t in piece.slice(a, b - a).to_pylist()])
-            ids.append(some)
-            sizes.append(np.diff(bounds))
+        ids, bounds = encoder.encode(texts.slice(first, end - first))
         # Arrow keeps freed memory for itself, which adds up beside the executor's heap.
         pa.default_memory_pool().release_unused()
-        yield first, end, np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+        yield first, end, ids, bounds
