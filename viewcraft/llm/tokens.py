@@ -8,6 +8,7 @@ process keeps the ids of words it has met.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 
 VOCABULARY = "byte_bpe_50k.json"
 #: A worker forgets its words once it has this many.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 #: Texts are encoded this many bytes at a time, or one longer text.
 PIECE_BYTES = 1 << 22
 
@@ -117,6 +118,13 @@ def _parts(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
         first = end
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def encoded_pieces(texts: pa.Array, content: str) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Encode a column of texts as (first row, end row, ids, id offsets).
 
@@ -125,6 +133,6 @@ def encoded_pieces(texts: pa.Array, content: str) -> Iterator[tuple[int, int, np
     encoder = token_ids(content)
     for first, end in _parts(texts, PIECE_BYTES):
         ids, bounds = encoder.encode(texts.slice(first, end - first))
-        # Arrow keeps freed memory for itself, which adds up beside the executor's heap.
-        pa.default_memory_pool().release_unused()
+        # Freed memory would stay with the worker, which adds up beside the executor's heap.
+        return_memory()
         yield first, end, ids, bounds
