@@ -634,6 +634,31 @@ MODEL_ORDER = [
 ]
 
 
+def write_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Replace table ``name`` under ``out_dir`` and register a view over it."""
+    path = f"{out_dir}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    table = df.sparkSession.read.parquet(path).select(*df.columns)
+    table.createOrReplaceTempView(name)
+    return table
+
+
+def write_entities(fact: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Write both dimensions and both marts of a stored session fact."""
+    users = user_rollup(fact, as_of, with_mart=True).persist()
+    shows = show_rollup(fact, as_of, with_mart=True).persist()
+    try:
+        return {
+            "dim_users": write_table(users.select(*USER_DIM_COLUMNS), out_dir, "dim_users"),
+            "dim_shows": write_table(shows.select(*SHOW_DIM_COLUMNS), out_dir, "dim_shows"),
+            "mart_user_analytics": write_table(users.select(*USER_MART_COLUMNS), out_dir, "mart_user_analytics"),
+            "mart_content_analytics": write_table(shows.select(*SHOW_MART_COLUMNS), out_dir, "mart_content_analytics"),
+        }
+    finally:
+        users.unpersist()
+        shows.unpersist()
+
+
 def write_models(spark: SparkSession, raw: DataFrame, out_dir: str, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Build every model from ``raw`` in dependency order.
 
@@ -652,32 +677,15 @@ def write_models(spark: SparkSession, raw: DataFrame, out_dir: str, as_of=DEFAUL
         "user_engagement": spark.table("user_engagement"),
     }
 
-    def write(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        table = spark.read.parquet(path).select(*df.columns)
-        table.createOrReplaceTempView(name)
-        models[name] = table
-        return table
-
     # The fact is clustered by watch date and user: each file's rows are
     # sorted by (watch_date, user_id), so row-group statistics let date and
     # user filters skip most of a file.  Sorting within the partitions the
     # window already produced avoids a second shuffle and a sampling pass
     # over the windowed rows.
     fact = build_fact_sessions(spark.table("stg_sessions")).sortWithinPartitions("watch_date", "user_id")
-    fact = write("fact_sessions", fact)
+    fact = models["fact_sessions"] = write_table(fact, out_dir, "fact_sessions")
 
-    users = user_rollup(fact, as_of, with_mart=True).persist()
-    shows = show_rollup(fact, as_of, with_mart=True).persist()
-    try:
-        write("dim_users", users.select(*USER_DIM_COLUMNS))
-        write("dim_shows", shows.select(*SHOW_DIM_COLUMNS))
-        write("mart_user_analytics", users.select(*USER_MART_COLUMNS))
-        write("mart_content_analytics", shows.select(*SHOW_MART_COLUMNS))
-    finally:
-        users.unpersist()
-        shows.unpersist()
+    models.update(write_entities(fact, out_dir, as_of))
     return models
 
 
