@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from viewcraft.operators.series import date_spine
+from viewcraft.operators.series import build_date_dimension, date_spine
 from viewcraft.plans.calendar import build_fiscal_calendar, build_session_age
 
 
@@ -73,3 +73,28 @@ def test_epochs_zones_and_missing_periods(spark):
     rows = spark.createDataFrame([(dt.datetime(2024, 1, 5),), (dt.datetime(2024, 3, 9),)], "t timestamp_ntz")
     months = [r.period_start for r in missing_periods(rows, "t", "2024-01-01", "2024-05-01", "month").collect()]
     assert sorted(months) == [dt.date(2024, 2, 1), dt.date(2024, 4, 1)]
+
+
+def test_date_dimension(spark):
+    found = {r.date_day: r for r in build_date_dimension(date_spine(spark, "2023-12-01", "2025-01-15")).collect()}
+    day = dt.timedelta(days=1)
+    for d, r in found.items():
+        sunday, monday, past = d - d.isoweekday() % 7 * day, d - d.weekday() * day, d - 364 * day
+        year_ago = d.replace(year=d.year - 1, day=28 if (d.month, d.day) == (2, 29) else d.day)
+        assert (r.prior_date_day, r.next_date_day, r.prior_year_date_day) == (d - day, d + day, year_ago)
+        assert r.prior_year_over_year_date_day == past and past.weekday() == d.weekday()
+        assert (r.day_of_week, r.day_of_week_iso) == (d.isoweekday() % 7 + 1, d.isoweekday())
+        assert (r.day_of_week_name, r.day_of_week_name_short) == (d.strftime("%A"), d.strftime("%a"))
+        assert (r.month_name, r.month_name_short) == (d.strftime("%B"), d.strftime("%b"))
+        assert (r.week_start_date, r.week_end_date) == (sunday, sunday + 6 * day)
+        assert (r.iso_week_start_date, r.iso_week_end_date) == (monday, monday + 6 * day)
+        assert (r.prior_year_week_start_date, r.prior_year_iso_week_end_date) == (sunday - 364 * day, monday - 358 * day)
+        assert (r.iso_week_of_year, r.prior_year_iso_week_of_year) == (d.isocalendar()[1], past.isocalendar()[1])
+        assert r.month_start_date == d.replace(day=1) and r.month_end_date.month == d.month
+        assert (r.month_end_date + day).day == 1 and (r.prior_year_month_end_date + day).day == 1
+        assert r.prior_year_month_start_date == year_ago.replace(day=1)
+        assert r.quarter_start_date == dt.date(d.year, 3 * r.quarter_of_year - 2, 1)
+        assert (r.quarter_end_date + day).day == 1 and r.quarter_end_date.month == 3 * r.quarter_of_year
+        assert (r.year_start_date, r.year_end_date) == (dt.date(d.year, 1, 1), dt.date(d.year, 12, 31))
+    weeks = [found[dt.date(2024, 1, n)].week_of_year for n in (1, 6, 7)]
+    assert weeks == [1, 1, 2] and len(found) == 411

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcraft.session import as_text
@@ -35,41 +35,68 @@ def period_spine(spark: SparkSession, start, end, unit: str = "day") -> DataFram
     return days.select(F.trunc("date_day", unit).alias("period_start")).distinct()
 
 
-def date_dimension(spark: SparkSession, start, end) -> DataFrame:
-    """One row per day in [start, end) with neighbours, prior-year days,
-    names, Sunday-start and ISO weeks, and month, quarter and year bounds."""
+def _weeks(day: Column, prefix: str = "") -> dict[str, Column]:
+    """Bounds of the weeks from Sunday and from Monday that hold ``day``."""
+    sunday, monday = F.date_sub(day, F.dayofweek(day) - 1), F.date_sub(day, F.weekday(day))
+    return {
+        f"{prefix}week_start_date": sunday,
+        f"{prefix}week_end_date": F.date_add(sunday, 6),
+        f"{prefix}iso_week_start_date": monday,
+        f"{prefix}iso_week_end_date": F.date_add(monday, 6),
+    }
+
+
+def _week_of_year(day: Column) -> Column:
+    """Number of the week from Sunday; the first one of a year holds 1 January."""
+    return F.ceil((F.dayofyear(day) + F.dayofweek(F.trunc(day, "year")) - 1) / 7).cast("int")
+
+
+def build_date_dimension(days: DataFrame) -> DataFrame:
+    """Each ``date_day`` of ``days`` with its neighbours, names, and the weeks,
+    month, quarter and year that hold it, with those of the year before.
+
+    ``prior_year_date_day`` is the same date a year earlier and
+    ``prior_year_over_year_date_day`` the same weekday 364 days earlier; week
+    columns of the prior year belong to the latter, month columns to the former.
+    """
     d = F.col("date_day")
-    week_start = F.date_sub(d, F.dayofweek(d) - 1)
-    iso_week_start = F.date_sub(d, F.weekday(d))
-    return date_spine(spark, start, end).select(
-        "date_day",
-        F.date_sub(d, 1).alias("prior_date_day"),
-        F.date_add(d, 1).alias("next_date_day"),
-        F.add_months(d, -12).alias("prior_year_date_day"),
-        F.date_sub(d, 364).alias("prior_year_over_year_date_day"),
-        F.dayofweek(d).alias("day_of_week"),
-        (F.weekday(d) + 1).alias("day_of_week_iso"),
-        F.date_format(d, "EEEE").alias("day_of_week_name"),
-        F.date_format(d, "EEE").alias("day_of_week_name_short"),
-        F.dayofmonth(d).alias("day_of_month"),
-        F.dayofyear(d).alias("day_of_year"),
-        week_start.alias("week_start_date"),
-        F.date_add(week_start, 6).alias("week_end_date"),
-        F.weekofyear(d).alias("iso_week_of_year"),
-        iso_week_start.alias("iso_week_start_date"),
-        F.date_add(iso_week_start, 6).alias("iso_week_end_date"),
-        F.month(d).alias("month_of_year"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.date_format(d, "MMM").alias("month_name_short"),
-        F.trunc(d, "month").alias("month_start_date"),
-        F.last_day(d).alias("month_end_date"),
-        F.quarter(d).alias("quarter_of_year"),
-        F.trunc(d, "quarter").alias("quarter_start_date"),
-        F.date_sub(F.add_months(F.trunc(d, "quarter"), 3), 1).alias("quarter_end_date"),
-        F.year(d).alias("year_number"),
-        F.trunc(d, "year").alias("year_start_date"),
-        F.make_date(F.year(d), F.lit(12), F.lit(31)).alias("year_end_date"),
-    )
+    last_year, same_weekday = F.add_months(d, -12), F.date_sub(d, 364)
+    week, prior = _weeks(d), _weeks(same_weekday, "prior_year_")
+    columns = {
+        "date_day": d,
+        "prior_date_day": F.date_sub(d, 1),
+        "next_date_day": F.date_add(d, 1),
+        "prior_year_date_day": last_year,
+        "prior_year_over_year_date_day": same_weekday,
+        "day_of_week": F.dayofweek(d),
+        "day_of_week_iso": F.weekday(d) + 1,
+        "day_of_week_name": F.date_format(d, "EEEE"),
+        "day_of_week_name_short": F.date_format(d, "EEE"),
+        "day_of_month": F.dayofmonth(d),
+        "day_of_year": F.dayofyear(d),
+        **{c: week[c] for c in ("week_start_date", "week_end_date")},
+        **{c: prior[c] for c in ("prior_year_week_start_date", "prior_year_week_end_date")},
+        "week_of_year": _week_of_year(d),
+        **{c: week[c] for c in ("iso_week_start_date", "iso_week_end_date")},
+        **{c: prior[c] for c in ("prior_year_iso_week_start_date", "prior_year_iso_week_end_date")},
+        "iso_week_of_year": F.weekofyear(d),
+        "prior_year_week_of_year": _week_of_year(same_weekday),
+        "prior_year_iso_week_of_year": F.weekofyear(same_weekday),
+        "month_of_year": F.month(d),
+        "month_name": F.date_format(d, "MMMM"),
+        "month_name_short": F.date_format(d, "MMM"),
+        "month_start_date": F.trunc(d, "month"),
+        "month_end_date": F.last_day(d),
+        "prior_year_month_start_date": F.trunc(last_year, "month"),
+        "prior_year_month_end_date": F.last_day(last_year),
+        "quarter_of_year": F.quarter(d),
+        "quarter_start_date": F.trunc(d, "quarter"),
+        "quarter_end_date": F.date_sub(F.add_months(F.trunc(d, "quarter"), 3), 1),
+        "year_number": F.year(d),
+        "year_start_date": F.trunc(d, "year"),
+        "year_end_date": F.make_date(F.year(d), F.lit(12), F.lit(31)),
+    }
+    return days.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def missing_periods(df: DataFrame, date_col: str, start, end, unit: str = "day") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcraft.functions import calendar as cal
+from viewcraft.operators.series import build_date_dimension
 from viewcraft.operators.windows import epoch_micros
 from viewcraft.plans.models import raw_sessions, stg_sessions
 from viewcraft.session import date_lit, use_utc
@@ -162,3 +163,8 @@ def fiscal_calendar(
     padded = calendar_days(raw, "watch_date")
     cal_ = build_fiscal_calendar(padded, year_end_month, week_start_day, shift_year)
     return cal_.join(days, "date_day", "left_semi")
+
+
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension for every calendar day in the span of the raw sessions' watch dates."""
+    return build_date_dimension(calendar_days(raw_sessions(spark, data_dir), "watch_date", pad_days=0))
