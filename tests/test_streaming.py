@@ -65,3 +65,25 @@ def test_streaming_admission_equals_batch_replay(spark, mid_dir, tmp_path):
            for r in requests.stream_rate_admission(spark, mid_dir, out_dir=str(tmp_path / "adm")).collect()}
     expected = {r.request_id: r.admitted for r in audit.rate_admission(spark, mid_dir).collect()}
     assert got == expected and not all(expected.values())
+
+
+def test_repeats_take_little_state(spark, tmp_path):
+    """Messages that come again in any later batch are dropped, and the state is a few ranges."""
+    columns = ["msg_partition int", "msg_offset long", "broker_time timestamp_ntz", "message_key string", "message_value string"]
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    numbers = spark.range(6000).selectExpr(
+        "cast(id % 3 as int)", "cast(id / 3 as long)", "timestamp_ntz'2024-01-01'", "cast(null as string)", "'x'"
+    ).toDF(*(c.split()[0] for c in columns))
+    # Every batch brings another part of the offsets, out of order, and repeats of earlier parts.
+    for k in range(5):
+        numbers.where(f"msg_offset % 5 = {k} or msg_offset % 7 < {k}").coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(", ".join(columns)).option("maxFilesPerTrigger", 1).parquet(source)
+    query = (
+        events.deduplicated(stream).writeStream.option("checkpointLocation", str(tmp_path / "state"))
+        .trigger(availableNow=True).start(out, format="parquet")
+    )
+    query.awaitTermination()
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, numbers.collect()))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    kept = spark.read.format("statestore").load(str(tmp_path / "state")).select("value.*")
+    assert "2000" in str(kept.collect()) and len(str(kept.collect())) < 1000

@@ -342,6 +342,31 @@ def export_transform(sessions: DataFrame, binge_minutes: float = 180.0) -> DataF
     )
 
 
+def watch_data_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the complete, readable landing rows for export.
+
+    Rows without user, show, minutes or date are dropped; of the others, those
+    whose minutes or date can't be read go to ``quarantine`` with the ``reason`` and
+    their text.  Texts stay as landed, and neither ranges nor repeats are checked.
+    An earlier export in ``out_dir`` is replaced.
+    """
+    use_utc(spark)
+    target = out_dir or work_dir(spark, "export")
+    typed = type_landing_rows(read_table(spark, data_dir, "session_csv_rows"))
+    whole = typed.dropna(subset=["user_id", "show_name", "_minutes_text", "_date_text"]).drop("rule")
+    minutes = F.col("watch_duration_minutes")
+    reason = F.when(minutes.isNull(), "minutes_not_numeric").when(F.col("watch_date").isNull(), "date_unparsable")
+    whole = whole.withColumn("reason", reason)
+    whole.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{target}/quarantine")
+    rows = whole.where("reason IS NULL").select(
+        "line_no", "source_file", "user_id", "show_name", "watch_duration_minutes", "watch_date", "platform",
+        F.least(minutes / 60.0, F.lit(1.0)).alias("completion_rate"),
+        (minutes > 180).alias("is_binge_session"),
+    )
+    rows.write.mode("overwrite").parquet(f"{target}/sessions")
+    return spark.read.parquet(f"{target}/sessions")
+
+
 class ValidationError(ValueError):
     """Raised when session rows break a validation rule."""
 

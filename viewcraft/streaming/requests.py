@@ -74,12 +74,14 @@ def _admission_step(window_micros: int):
     starting from the admitted times kept in state."""
 
     def step(key, batches, state):
+        from collections import deque
+
         import pandas as pd
 
         if state.hasTimedOut:
             state.remove()
             return
-        kept = list(state.get[0]) if state.exists else []
+        kept = deque(state.get[0] if state.exists else ())
         frames = list(batches)
         if not frames:
             return
@@ -87,13 +89,14 @@ def _admission_step(window_micros: int):
         out = []
         last = kept[-1] if kept else None
         for rid, t, limit in zip(pdf["request_id"], pdf["_t"], pdf["rate_limit"]):
-            kept = [k for k in kept if k >= t - window_micros]
+            while kept and kept[0] < t - window_micros:
+                kept.popleft()
             ok = len(kept) < limit
             if ok:
                 kept.append(int(t))
             out.append(ok)
             last = t
-        state.update((kept,))
+        state.update((list(kept),))
         state.setTimeoutTimestamp(int(last // 1000) + window_micros // 1000)
         yield pd.DataFrame(
             {
