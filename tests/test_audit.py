@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import deque
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from viewcraft.plans import audit
-from viewcraft.operators.windows import with_trailing_count
+from viewcraft.operators.windows import epoch_micros, with_bursts, with_trailing_count
 
 LIMITS = {"/health": 100, "/events": 100, "/users": 50, "/shows": 50, "/analytics": 30}
 
@@ -108,3 +110,22 @@ def test_business_metrics_rollup_totals(spark, small_dir):
     stream_errors = sum(v for (m, d), v in rows.items() if m == "validation_errors" and d.startswith("stream: "))
     assert stream_errors == rows[("events_by_status", "invalid")]
     assert any(m == "engagement_by_content_type" for m, _ in rows)
+
+
+def test_busy_key_is_admitted_in_several_tasks(spark):
+    """Made-up requests of one key: bursts above the limit with pauses around the window's length."""
+    rng, at, rows = random.Random(5), dt.datetime(2024, 3, 1), []
+    for pause in [60, 60.000001, 61, 59, 300, 60.000001, 12, 90, 60]:
+        for _ in range(rng.randint(25, 70)):
+            at += dt.timedelta(seconds=rng.choice([0, 0.5, 1, 1.7]))
+            rows.append((len(rows), at, "10.0.0.1", "u1", "GET", "/analytics", 200, 0.1, "agent", None))
+        at += dt.timedelta(seconds=pause)
+    log = _requests(spark, rows)
+    _, expected = _replay(log.toPandas())
+    got = {r.request_id: r.admitted for r in audit.build_rate_admission(log).collect()}
+    assert got == expected and 0 < sum(got.values()) < len(got)
+
+    timed = log.select("request_id", F.lit("u1").alias("key"), epoch_micros("request_time").alias("t"))
+    bursts = dict(with_bursts(timed, "key", "t", 60_000_000, "burst").select("request_id", "burst").collect())
+    breaks = [i for i in range(1, len(rows)) if rows[i][1] - rows[i - 1][1] > dt.timedelta(seconds=60)]
+    assert bursts == {i: sum(b <= i for b in breaks) for i in range(len(rows))} and len(breaks) >= 4

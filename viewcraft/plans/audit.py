@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from viewcraft.functions.urls import url_host, url_parameter, url_path
 from viewcraft.operators.joins import bounded_broadcast
-from viewcraft.operators.windows import epoch_micros, with_trailing_count
+from viewcraft.operators.windows import epoch_micros, with_bursts, with_trailing_count
 from viewcraft.plans.models import stg_sessions
-from viewcraft.session import use_utc
+from viewcraft.session import stable, use_utc
 from viewcraft.settings import DEFAULT_AS_OF, DEFAULT_RATE_LIMIT, ENDPOINT_RATE_LIMITS, RATE_WINDOW_SECONDS
 from viewcraft.sources.broker import distinct_messages, parse_events
 from viewcraft.sources.landing import type_landing_rows
@@ -65,18 +65,18 @@ def rate_window_audit(spark: SparkSession, data_dir: str, window_seconds: int =
 
 
 def _admit_batches(window_micros: int):
-    """Admission scan over congested requests sorted by (rate_key, time, id).
+    """Admission scan over congested requests sorted by (rate_key, burst, time, id).
 
     ``_sure`` is the number of earlier requests in the window that were
     admitted for certain; the state is the admitted congested times of the
-    current key inside the window: at most ``rate_limit`` entries.
+    current burst inside the window: at most ``rate_limit`` entries.
     """
 
     def scan(batches):
         key = None
         admitted: deque = deque()
         for pdf in batches:
-            keys = pdf["rate_key"].tolist()
+            keys = list(zip(pdf["rate_key"], pdf["_burst"]))
             times = pdf["_t"].tolist()
             limits = pdf["rate_limit"].tolist()
             sure = pdf["_sure"].tolist()
@@ -109,11 +109,12 @@ def build_rate_admission(log: DataFrame, window_seconds: int = RATE_WINDOW_SECON
     A request with fewer than ``rate_limit`` earlier requests of any status
     in its window is admitted whatever happened before; these are found with
     the time-bucketed trailing count, in parallel.  Only the remaining
-    (congested) requests are scanned in time order per key, each starting
-    from the number of certainly admitted requests in its window, with the
-    admitted congested times as the only state.  A key that stays under its
-    limit is never scanned; one that is over it for long is scanned in one
-    task with bounded memory.
+    (congested) requests are scanned in time order, each starting from the
+    number of certainly admitted requests in its window, with the admitted
+    congested times as the only state.  After a full window without congested
+    requests that state is empty, so a key's requests are cut there and its bursts
+    are scanned in parallel.  Only a key that is never below its limit for a
+    whole window stays in one task, with bounded memory.
     """
     keyed = log.select(
         "request_id",
@@ -128,12 +129,13 @@ def build_rate_admission(log: DataFrame, window_seconds: int = RATE_WINDOW_SECON
         counted.withColumn("_easy_w", F.col("_easy").cast("long")),
         "rate_key", "request_time", "request_id", window_seconds, "_sure", include_start=True, weight="_easy_w",
     )
-    easy = sure.where(F.col("_easy")).select("request_id", "rate_key", "rate_limit", F.lit(True).alias("admitted"))
-    congested = sure.where(~F.col("_easy")).select(
-        "request_id", "rate_key", "rate_limit", "_sure", epoch_micros("request_time").alias("_t")
+    sure = stable(
+        sure.select("request_id", "rate_key", "rate_limit", "_easy", "_sure", epoch_micros("request_time").alias("_t")),
+        "counted_requests",
     )
-    parts = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = congested.repartition(parts, "rate_key").sortWithinPartitions("rate_key", "_t", "request_id")
+    easy = sure.where(F.col("_easy")).select("request_id", "rate_key", "rate_limit", F.lit(True).alias("admitted"))
+    congested = with_bursts(sure.where(~F.col("_easy")), "rate_key", "_t", int(window_seconds) * 1_000_000, "_burst")
+    ordered = congested.repartition("rate_key", "_burst").sortWithinPartitions("rate_key", "_burst", "_t", "request_id")
     scanned = ordered.mapInPandas(
         _admit_batches(int(window_seconds) * 1_000_000),
         "request_id long, rate_key string, rate_limit int, admitted boolean",
