@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from viewcraft.plans import models
 from viewcraft.plans.sql import load_sql
+from viewcraft.session import work_dir
 
 MODELS = [
     "stg_sessions", "user_engagement", "fact_sessions", "dim_users", "dim_shows", "mart_user_analytics",
@@ -159,3 +160,27 @@ def test_sliced_windows_match_ordinary_windows(spark, mid_dir):
     b = plain.select(*key, *cols).exceptAll(sliced.select(*key, *cols))
     assert a.count() == 0 and b.count() == 0
     assert stg.groupBy("user_id").count().where("count > 100").count() > 0
+
+
+def test_stored_fact_is_clustered_by_date_and_user(spark, small_dir):
+    fact = models.build_fact_sessions(models.stg_sessions(spark, small_dir))
+    for unit, most in [("day", 1), ("month", 31)]:
+        stored = models.write_by_date(fact, work_dir(spark, "clustered"), unit)
+        file = F.col("_metadata.file_path").alias("file")
+        files = stored.groupBy(file).agg(F.count_distinct(F.to_date("watch_date")).alias("dates")).collect()
+        assert max(f.dates for f in files) <= most
+        # A week's sessions lie in a few files, and Spark prunes the other partitions.
+        first = "2024-03-11" if unit == "day" else "2024-03-01"
+        week = stored.where(f"watch_{unit} BETWEEN '{first}' AND '2024-03-17'")
+        assert 0 < week.select(file).distinct().count() <= len(files) / 2
+        assert f"PartitionFilters: [isnotnull(watch_{unit}" in week._jdf.queryExecution().toString()
+        rows = spark.read.parquet(files[0].file).select(F.to_date("watch_date"), "user_id").collect()
+        assert rows == sorted(rows)
+    assert stored.drop("watch_month").exceptAll(fact).count() == 0 and stored.count() == fact.count()
+
+
+def test_model_build_replaces_the_whole_fact(spark, small_dir):
+    raw, out = models.raw_sessions(spark, small_dir), work_dir(spark, "rebuilt")
+    models.write_models(spark, raw, out)
+    built = models.write_models(spark, raw.where("watch_date < '2024-02-01'"), out)["fact_sessions"]
+    assert built.where("watch_date >= '2024-02-01'").count() == 0 < built.count()

@@ -12,10 +12,8 @@ unpartitioned window.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from viewcraft.functions import scores
 from viewcraft.functions.text import nan_to_null
 from viewcraft.functions.numeric import exact_avg, exact_sum, scaled_avg, scaled_sum
 from viewcraft.operators.ranks import add_percent_ranks
-from viewcraft.session import as_text, date_lit, days_before_midnight, stored, stored_slices, ts_lit, use_utc, work_dir
+from viewcraft.session import as_text, date_lit, days_before_midnight, folder_exists, stored, stored_slices, ts_lit, use_utc, work_dir
 from viewcraft.settings import BINGE_MINUTES, DEFAULT_AS_OF
 from viewcraft.sources.tables import read_table, table_path
 
@@ -197,16 +195,13 @@ def add_session_windows(stg: DataFrame, rolling_rows: int = 7, hot_rows: int = H
     """Per-user running and rolling columns over sessions in time order.
 
     Users with at most ``hot_rows`` sessions (almost all) are windowed in one
-    pass per user; the few larger ones, found by a per-user count, are
-    windowed in range slices.  Their list is broadcast: it holds at most
+    pass per user; the few larger ones, found by a per-user count and stored,
+    are windowed in range slices.  Their list is broadcast: it holds at most
     (rows / ``hot_rows``) users.
     """
-    # A table of at most ``hot_rows`` rows cannot hold a large user; the
-    # limited count stops reading once it has seen more rows than that.
-    if stg.limit(hot_rows + 1).count() <= hot_rows:
-        return _ordinary_windows(stg, rolling_rows)
-    hot = stg.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select("user_id")
-    if hot.count() == 0:
+    sizes = stg.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot, found = stored(sizes.where(F.col("_n") > hot_rows).select("user_id"), "busy_users")
+    if found == 0:
         return _ordinary_windows(stg, rolling_rows)
     marked = F.broadcast(hot)
     ordinary = _ordinary_windows(stg.join(marked, "user_id", "left_anti"), rolling_rows)
@@ -518,52 +513,65 @@ def raw_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_sessions")
 
 
-# Stored models of this process: (application, input snapshot, as_of, model) -> folder.
-_STORED_MODELS: dict[tuple, str] = {}
+def write_by_date(sessions: DataFrame, path: str, unit: str = "month", keep_others: bool = False) -> DataFrame:
+    """Write sessions clustered by watch date and, within a date, by user.
 
+    Each ``unit`` (day or month) is a partition, named ``watch_day`` or ``watch_month``.
+    Spark splits the rows of a busy date over several files and writes quiet dates in
+    one task, so readers of a period skip the files of other dates.  The table is
+    replaced in full, or, with ``keep_others``, only in the partitions that
+    ``sessions`` has rows for.
+    """
+    day, part = F.to_date("watch_date"), f"watch_{unit}"
+    dated = sessions.withColumn(part, day if unit == "day" else F.trunc(day, unit))
+    ordered = dated.withColumn("_day", day).hint("rebalance", "_day").sortWithinPartitions(part, "_day", "user_id").drop("_day")
+    replace = "dynamic" if keep_others else "static"
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy(part).parquet(path)
+    # The schema is given because a table without rows has no files to read it from.
+    return sessions.sparkSession.read.schema(dated.schema).parquet(path).select(*dated.columns)
 
-def _snapshot(path: str) -> tuple | None:
-    """Identity of a local input (file names, sizes and modification times);
-    None for inputs on other file systems."""
-    if "://" in path or not os.path.exists(path):
-        return None
-    files = [path] if os.path.isfile(path) else sorted(
-        os.path.join(root, f) for root, _, names in os.walk(path) for f in names
-    )
-    return tuple((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files)
+
+def write_whole(table: DataFrame, path: str) -> DataFrame:
+    """Write a table that is read as a whole."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+# Stored models of this process: (application, input snapshot, as_of, model) -> folder and table.
+_STORED_MODELS: dict[tuple, tuple] = {}
+
+
+def _snapshot(spark: SparkSession, path: str) -> tuple:
+    """Identity of the files of a table, from their names, sizes and modification times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.bit_xor(state)).first())
 
 
 def stored_model(
-    spark: SparkSession, data_dir: str, as_of, name: str, build: Callable[[], DataFrame]
+    spark: SparkSession, data_dir: str, as_of, name: str, build: Callable[[], DataFrame], write=write_whole, anew: bool = False
 ) -> DataFrame:
     """Model ``name`` of the raw session table, built once per input snapshot.
 
     The first call writes the model to the shared checkpoint folder; later
     calls for the same unchanged input and ``as_of`` read the stored copy, as
-    models downstream of a materialised table do.  Inputs whose files cannot
-    be listed locally are rebuilt every time.
+    models downstream of a materialised table do.  With ``anew`` it is always
+    built and later calls read the new copy.
     """
-    snap = _snapshot(table_path(data_dir, "watch_sessions"))
-    key = None if snap is None else (spark.sparkContext.applicationId, snap, as_text(as_of), name)
-    if key is not None and key in _STORED_MODELS:
-        try:
-            return spark.read.parquet(_STORED_MODELS[key])
-        except AnalysisException:
-            _STORED_MODELS.pop(key, None)
-    model = build()
-    if key is None:
-        return model
-    path = work_dir(spark, name)
-    model.write.mode("overwrite").parquet(path)
-    _STORED_MODELS[key] = path
-    return spark.read.parquet(path)
-
-
-def session_windows_from_raw(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Staged sessions with every window, segment and calendar column."""
+    key = (spark.sparkContext.applicationId, _snapshot(spark, table_path(data_dir, "watch_sessions")), as_text(as_of), name)
+    path, table = _STORED_MODELS.get(key, (None, None))
+    if anew or table is None or not folder_exists(spark, path):
+        path = work_dir(spark, name)
+        table = write(build(), path)
+        _STORED_MODELS[key] = path, table
+    return table
+
+
+def session_windows_from_raw(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, anew: bool = False) -> DataFrame:
+    """Staged sessions with every window, segment and calendar column, clustered by date and user."""
     return stored_model(
         spark, data_dir, as_of, "session_windows",
-        lambda: build_user_engagement(build_stg_sessions(raw_sessions(spark, data_dir), as_of)),
+        lambda: build_user_engagement(build_stg_sessions(raw_sessions(spark, data_dir), as_of)), write_by_date, anew,
     )
 
 
@@ -597,8 +605,9 @@ def user_engagement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def fact_sessions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Session fact over the raw session table."""
-    return fact_from_raw(spark, data_dir, as_of)
+    """Build the session fact of the raw session table and store it clustered by
+    watch date and user."""
+    return session_windows_from_raw(spark, data_dir, as_of, anew=True).select(*FACT_COLUMNS)
 
 
 def dim_users(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -677,13 +686,9 @@ def write_models(spark: SparkSession, raw: DataFrame, out_dir: str, as_of=DEFAUL
         "user_engagement": spark.table("user_engagement"),
     }
 
-    # The fact is clustered by watch date and user: each file's rows are
-    # sorted by (watch_date, user_id), so row-group statistics let date and
-    # user filters skip most of a file.  Sorting within the partitions the
-    # window already produced avoids a second shuffle and a sampling pass
-    # over the windowed rows.
-    fact = build_fact_sessions(spark.table("stg_sessions")).sortWithinPartitions("watch_date", "user_id")
-    fact = models["fact_sessions"] = write_table(fact, out_dir, "fact_sessions")
+    fact = write_by_date(build_fact_sessions(spark.table("stg_sessions")), f"{out_dir}/fact_sessions").select(*FACT_COLUMNS)
+    fact.createOrReplaceTempView("fact_sessions")
+    models["fact_sessions"] = fact
 
     models.update(write_entities(fact, out_dir, as_of))
     return models

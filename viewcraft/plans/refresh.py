@@ -14,7 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcraft.plans.models import FACT_COLUMNS, build_fact_sessions, build_stg_sessions, raw_sessions, write_entities
+from viewcraft.plans.models import (
+    FACT_COLUMNS, build_fact_sessions, build_stg_sessions, raw_sessions, write_by_date, write_entities,
+)
 from viewcraft.session import as_text, stable, ts_lit, work_dir
 from viewcraft.settings import DEFAULT_AS_OF
 
@@ -25,16 +27,6 @@ def _with_day(fact: DataFrame) -> DataFrame:
     return fact.withColumn("watch_day", F.to_date("watch_date"))
 
 
-def _write_days(fact: DataFrame, path: str) -> None:
-    """Replace the partitions of all watch dates in ``fact`` and no others.
-
-    Spark splits the rows of a busy date over several files and joins quiet
-    dates in one task.
-    """
-    days = fact.hint("rebalance", "watch_day").sortWithinPartitions("watch_day", "user_id")
-    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("watch_day").parquet(path)
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -58,7 +50,7 @@ def refresh_models(raw: DataFrame, model_dir: str, loaded_since=DEFAULT_LOADED_S
     loads = _read_or_none(spark, loads_path)
     if loads is None:
         earlier = build_stg_sessions(raw.where(F.col("created_at") < ts_lit(loaded_since)), as_of)
-        _write_days(_with_day(build_fact_sessions(earlier)), fact_path)
+        write_by_date(build_fact_sessions(earlier), fact_path, "day")
         since = as_text(loaded_since)
     else:
         since = min(as_text(loaded_since), as_text(loads.agg(F.max("loaded_until")).first()[0] or loaded_since))
@@ -78,7 +70,7 @@ def refresh_models(raw: DataFrame, model_dir: str, loaded_since=DEFAULT_LOADED_S
         changed = (F.col("user_id") == F.col("touched_id")) & (F.col("watch_day") >= F.col("first_day"))
         rest = stored.join(F.broadcast(days), "watch_day", "left_semi").join(known, changed, "left_anti")
         again = stable(again.unionByName(rest), "changed_days")
-    _write_days(again, fact_path)
+    write_by_date(again, fact_path, "day", keep_others=True)
 
     fact = _stored_fact(spark, fact_path, again)
     fact = spark.createDataFrame([], again.schema) if fact is None else fact

@@ -90,6 +90,12 @@ def work_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return path
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def stored(df: DataFrame, name: str = "stable") -> tuple[DataFrame, int]:
     """Write ``df`` as a Parquet table in a fresh folder under the shared
     checkpoint folder and read it back; also return its row count.
