@@ -52,3 +52,8 @@ def mid_dir() -> str:
 def odd_dir() -> str:
     """Small tables with nulls, repeated rows and repeated keys, beside the scale folders."""
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(data_root(), "sf0.1")

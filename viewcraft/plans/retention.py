@@ -40,6 +40,15 @@ def store_unexpired(dataset: DataFrame, time: str, days: int | None, path: str,
     return seen.get["rows"] - kept.get["rows"], kept.get["rows"], kept.get["oldest"]
 
 
+def latest_versions(spark: SparkSession, audit_path: str, schema: str, name: str) -> dict:
+    """Version and location in force of each dataset that an audit table names; none before the first run."""
+    try:
+        versions = spark.read.schema(schema).parquet(audit_path).groupBy(name)
+        return {r[name]: r.last for r in versions.agg(F.max(F.struct("version", "location")).alias("last")).collect()}
+    except AnalysisException:
+        return {}
+
+
 def enforce_retention(spark: SparkSession, data_dir: str, store_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Store each governed dataset without its expired rows and record what went.
 
@@ -51,11 +60,7 @@ def enforce_retention(spark: SparkSession, data_dir: str, store_dir: str, as_of=
     """
     use_utc(spark)
     audit_path = f"{store_dir}/audit"
-    try:
-        versions = spark.read.schema(_AUDIT).parquet(audit_path).groupBy("dataset_name")
-        latest = {r.dataset_name: r.last for r in versions.agg(F.max(F.struct("version", "location")).alias("last")).collect()}
-    except AnalysisException:
-        latest = {}
+    latest = latest_versions(spark, audit_path, _AUDIT, "dataset_name")
     limits = read_table(spark, data_dir, "data_policies").where(F.col("dataset_name").isin([name for name, _, _ in DATASETS]))
     limits = {r.dataset_name: r.days for r in limits.groupBy("dataset_name").agg(F.min("retention_days").alias("days")).collect()}
     records = []
