@@ -6,8 +6,8 @@ trees judge those by their format and by the words before them.  The trees
 learn from e-mail addresses and phone numbers that a strict rule confirms,
 rewritten into the loose forms that the rules miss (``ann (at) example.org``, a
 number without ``+``), and from proposals that no rule of their kind confirms.
-A span is added if its probability reaches a threshold at which held-out
-proposals are mostly such rewritten ones.
+A span is added if its probability reaches a threshold at which proposals, judged
+by trees that haven't seen them, are mostly such rewritten ones.
 """
 
 from __future__ import annotations
@@ -23,9 +23,7 @@ from viewcraft.llm.corpus import keep, read_corpus
 from viewcraft.llm.spans import SPAN, count_kind, describe, find_spans
 
 KINDS = ("email", "ip", "card", "phone")
-#: At most this many proposals are used to fit the trees.
-SAMPLE_ROWS = 20_000
-#: At the threshold, this share of held-out proposals must be rewritten confirmed spans.
+#: At the threshold, this share of the proposals must be rewritten confirmed spans.
 PRECISION = 0.95
 
 # A match can begin only at the start of a run of its first characters or where
@@ -122,31 +120,31 @@ def _proposals(found: DataFrame) -> DataFrame:
 
 
 def _judge(proposals: DataFrame) -> tuple[PipelineModel, float] | None:
-    """Fit the trees and choose the threshold, or None without both labels."""
+    """Fit the trees to all proposals and choose the threshold, or None without both labels."""
     plain = [n for n, kind in proposals.dtypes if kind == "double"]
-    ordered = proposals.select("label", *plain, F.xxhash64("row", "span.start", "span.kind").alias("place"))
-    sample = keep(ordered.orderBy("place", "label", *plain).limit(SAMPLE_ROWS), "proposals")
-    test = F.pmod("place", F.lit(5)) == 0
-    if sample.where(~test).select("label").distinct().count() < 2:
+    half = F.pmod(F.xxhash64("row", "span.start", "span.kind"), F.lit(2)).alias("half")
+    examples = keep(proposals.select("label", *plain, half), "proposals")
+    if examples.select("half", "label").distinct().count() < 4:
         return None
     assembler = VectorAssembler(inputCols=plain, outputCol="features")
     # Leaves of several rows: real but unconfirmed spans also stand among the negatives, and
     # the trees mustn't single those out.
     trees = GBTClassifier(maxIter=8, maxDepth=3, maxBins=32, minInstancesPerNode=10, seed=1, checkpointInterval=-1)
-    model = PipelineModel([assembler, trees.fit(assembler.transform(sample.where(~test)))])
-    # Calibrate: of held-out proposals, how many are real from each level up?
+    fit = lambda rows: PipelineModel([assembler, trees.fit(assembler.transform(rows))])
+    # Calibrate: each half is judged by trees fitted to the other one.  How many are real from each level up?
+    unseen = [fit(examples.where(F.col("half") != h)).transform(examples.where(F.col("half") == h)) for h in (0, 1)]
     level = F.floor(vector_to_array("probability")[1] * 20).alias("level")
-    held = model.transform(sample.where(test)).groupBy(level).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    judged = unseen[0].unionByName(unseen[1]).groupBy(level).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
     right = total = 0
     threshold = 2.0
-    for row in sorted(held.collect(), reverse=True):
+    for row in sorted(judged.collect(), reverse=True):
         right, total = right + row["right"], total + row["all"]
         if right < PRECISION * total:
             if threshold <= 1:  # midway between the last good level and this one
                 threshold = (threshold + (row["level"] + 1) / 20) / 2
             break
         threshold = row["level"] / 20
-    return model, threshold
+    return fit(examples), threshold
 
 
 def scan_personal_data(documents: DataFrame) -> DataFrame:
