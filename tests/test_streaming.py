@@ -67,6 +67,24 @@ def test_streaming_admission_equals_batch_replay(spark, mid_dir, tmp_path):
     assert got == expected and not all(expected.values())
 
 
+def test_admission_goes_on_in_later_batches_with_little_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(requests, "KEY_GROUPS", 4)
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # 30 requests of each of 40 clients, one a second; a path without its own limit admits 20 a minute.
+    log = spark.range(1200).selectExpr(
+        "id as request_id", "timestampadd(SECOND, cast(id / 40 as int), timestamp_ntz'2024-01-01') as request_time",
+        "concat('client', id % 40) as client_ip", "cast(null as string) as user_id", "'/other' as path",
+    )
+    log.where("request_id < 600").coalesce(1).write.parquet(source)
+    log.where("request_id >= 600").coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    query = requests.run_admission_stream(spark, stream, out)
+    query.awaitTermination()
+    admitted = {r.request_id for r in spark.read.parquet(f"{out}/decisions").where("admitted").collect()}
+    assert admitted == set(range(800))
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 4
+
+
 def test_repeats_take_little_state(spark, tmp_path):
     """Messages that come again in any later batch are dropped, and the state is a few ranges."""
     columns = ["msg_partition int", "msg_offset long", "broker_time timestamp_ntz", "message_key string", "message_value string"]

@@ -66,42 +66,49 @@ def stream_rate_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 ADMISSION_OUTPUT = "request_id long, rate_key string, rate_limit int, admitted boolean"
-ADMISSION_STATE = "admitted_times array<long>"
+#: One entry in both arrays for each admitted request.
+ADMISSION_STATE = "rate_keys array<string>, admitted_times array<long>"
+#: Rate keys are decided in this many groups, as most keys have only a few requests.
+KEY_GROUPS = 4096
 
 
 def _admission_step(window_micros: int):
-    """Per key and micro-batch: decide this batch's requests in time order,
-    starting from the admitted times kept in state."""
+    """Per group of rate keys and micro-batch: decide this batch's requests in
+    time order, starting from each key's admitted times kept in state."""
 
-    def step(key, batches, state):
-        from collections import deque
+    def step(group, batches, state):
+        from collections import defaultdict, deque
 
         import pandas as pd
 
         if state.hasTimedOut:
             state.remove()
             return
-        kept = deque(state.get[0] if state.exists else ())
+        kept = defaultdict(deque)
+        for key, t in zip(*state.get) if state.exists else ():
+            kept[key].append(t)
         frames = list(batches)
         if not frames:
             return
         pdf = pd.concat(frames).sort_values(["_t", "request_id"])
         out = []
-        last = kept[-1] if kept else None
-        for rid, t, limit in zip(pdf["request_id"], pdf["_t"], pdf["rate_limit"]):
-            while kept and kept[0] < t - window_micros:
-                kept.popleft()
-            ok = len(kept) < limit
+        for key, t, limit in zip(pdf["rate_key"], pdf["_t"], pdf["rate_limit"]):
+            admitted = kept[key]
+            while admitted and admitted[0] < t - window_micros:
+                admitted.popleft()
+            ok = len(admitted) < limit
             if ok:
-                kept.append(int(t))
+                admitted.append(int(t))
             out.append(ok)
-            last = t
-        state.update((list(kept),))
-        state.setTimeoutTimestamp(int(last // 1000) + window_micros // 1000)
+        # Requests from before the watermark no longer come, so older times can't count again.
+        oldest = state.getCurrentWatermarkMs() * 1000 - window_micros
+        times = [(key, t) for key, admitted in kept.items() for t in admitted if t >= oldest]
+        state.update(([key for key, _ in times], [t for _, t in times]))
+        state.setTimeoutTimestamp(int(pdf["_t"].iloc[-1] // 1000) + window_micros // 1000)
         yield pd.DataFrame(
             {
                 "request_id": pdf["request_id"].astype("int64"),
-                "rate_key": key[0],
+                "rate_key": pdf["rate_key"],
                 "rate_limit": pdf["rate_limit"].astype("int32"),
                 "admitted": out,
             }
@@ -130,7 +137,8 @@ def run_admission_stream(
         F.col("request_time").cast("timestamp").alias("_ts"),
         F.unix_micros(F.col("request_time").cast("timestamp")).alias("_t"),
     ).withWatermark("_ts", lateness)
-    decided = keyed.groupBy("rate_key").applyInPandasWithState(
+    keyed = keyed.withColumn("key_group", F.pmod(F.xxhash64("rate_key"), F.lit(KEY_GROUPS)))
+    decided = keyed.groupBy("key_group").applyInPandasWithState(
         _admission_step(int(window_seconds) * 1_000_000),
         ADMISSION_OUTPUT,
         ADMISSION_STATE,
