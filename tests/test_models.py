@@ -184,3 +184,11 @@ def test_model_build_replaces_the_whole_fact(spark, small_dir):
     models.write_models(spark, raw, out)
     built = models.write_models(spark, raw.where("watch_date < '2024-02-01'"), out)["fact_sessions"]
     assert built.where("watch_date >= '2024-02-01'").count() == 0 < built.count()
+
+
+def test_user_mart_adds_up_sessions_where_they_are_windowed(spark, small_dir, tmp_path):
+    models.raw_sessions(spark, small_dir).write.parquet(str(tmp_path / "watch_sessions.parquet"))
+    assert models.mart_user_analytics(spark, str(tmp_path)).count() > 0
+    snapshot = models._snapshot(spark, str(tmp_path / "watch_sessions.parquet"))
+    # No copy of all sessions was written on the way.
+    assert {key[-1] for key in models._STORED_MODELS if key[1] == snapshot} == {"user_rollup"}
