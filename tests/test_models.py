@@ -192,3 +192,10 @@ def test_user_mart_adds_up_sessions_where_they_are_windowed(spark, small_dir, tm
     snapshot = models._snapshot(spark, str(tmp_path / "watch_sessions.parquet"))
     # No copy of all sessions was written on the way.
     assert {key[-1] for key in models._STORED_MODELS if key[1] == snapshot} == {"user_rollup"}
+
+
+def test_more_sessions_are_windowed_in_more_tasks(spark, mid_dir):
+    stg = models.stg_sessions(spark, mid_dir)
+    many, plain = models.add_session_windows(stg, task_rows=500), models.add_session_windows(stg)
+    assert many.rdd.getNumPartitions() >= stg.count() / 500
+    assert many.exceptAll(plain).count() == 0 and many.count() == plain.count()

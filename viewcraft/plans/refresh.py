@@ -59,7 +59,7 @@ def refresh_models(raw: DataFrame, model_dir: str, loaded_since=DEFAULT_LOADED_S
     new = sessions.where(F.col("created_at") >= ts_lit(since))
     new = stable(new.select("user_id", "show_name", F.to_date("watch_date").alias("watch_day")), "new_sessions")
     touched = stable(new.groupBy("user_id").agg(F.min("watch_day").alias("first_day")), "touched_users")
-    again = _with_day(build_fact_sessions(sessions.join(touched, "user_id", "left_semi")))
+    again = _with_day(build_fact_sessions(sessions.join(touched, "user_id", "left_semi"), task_rows=None))
     again = stable(again.join(touched, "user_id").where("watch_day >= first_day").drop("first_day"), "changed_sessions")
 
     # Other rows of the changed dates stay as they are stored.
