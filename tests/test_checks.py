@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from viewcraft.operators import checks as ck
-from viewcraft.plans.checks import build_stream_offset_gaps
+from viewcraft.plans import models
+from viewcraft.plans.checks import build_stream_offset_gaps, fact_checks
 from viewcraft.plans.quality import build_dq_report, build_dq_row_issues
 
 
@@ -94,3 +95,10 @@ def test_table_level_checks(spark):
     assert ck.reconcile_violations(df, other, F.count(F.lit(1)), group=["id"]).count() == 1
     assert ck.row_count_violations(df, other).count() == 1
     assert ck.row_count_violations(other, df, fewer=True).count() == 0
+
+
+def test_fact_checks_write_no_copy_of_the_sessions(spark, small_dir, tmp_path):
+    models.raw_sessions(spark, small_dir).write.parquet(str(tmp_path / "watch_sessions.parquet"))
+    assert fact_checks(spark, str(tmp_path)).count() == 6
+    snapshot = models._snapshot(spark, str(tmp_path / "watch_sessions.parquet"))
+    assert {key[-1] for key in models._STORED_MODELS if key[1] == snapshot} == {"user_rollup"}

@@ -9,7 +9,7 @@ from viewcraft.functions.numeric import exact_sum
 from viewcraft.functions.text import nan_to_null
 from viewcraft.operators import checks as ck
 from viewcraft.operators.series import date_spine
-from viewcraft.plans.models import dim_shows, dim_users, fact_from_raw, raw_sessions, stg_sessions
+from viewcraft.plans.models import dim_shows, dim_users, fact_from_raw, raw_sessions, stg_sessions, unstored_fact
 from viewcraft.session import day_start, days_before_midnight, ts_lit
 from viewcraft.settings import DEFAULT_AS_OF, MAX_MINUTES
 from viewcraft.sources.tables import read_table
@@ -73,7 +73,7 @@ def build_fact_checks(fact: DataFrame, dim_users: DataFrame, as_of=DEFAULT_AS_OF
         F.count_if((c < 0) | (c > 100)).alias("invalid_completion_rates"),
         F.count_if(F.col("watch_date") < days_before_midnight(as_of, 90)).alias("stale_data"),
     )
-    orphans = dim_users.join(fact.select("user_id"), "user_id", "left_anti").agg(
+    orphans = dim_users.join(fact.select("user_id").distinct(), "user_id", "left_anti").agg(
         F.count(F.lit(1)).alias("orphaned_user_records")
     )
     wide = counts.crossJoin(orphans)
@@ -86,7 +86,7 @@ def build_fact_checks(fact: DataFrame, dim_users: DataFrame, as_of=DEFAULT_AS_OF
 
 def fact_checks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Six count checks on the session fact and the user dimension."""
-    fact = fact_from_raw(spark, data_dir, as_of)
+    fact = unstored_fact(spark, data_dir, as_of)
     return build_fact_checks(fact, dim_users(spark, data_dir, as_of), as_of)
 
 
