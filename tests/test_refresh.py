@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from viewcraft.plans import models
+from viewcraft.plans import models, refresh
 from viewcraft.plans.refresh import refresh_models
-from viewcraft.session import work_dir
+from viewcraft.session import stable, work_dir
 
 TABLES = ["fact_sessions", "dim_users", "dim_shows", "mart_user_analytics", "mart_content_analytics"]
 
@@ -47,3 +47,27 @@ def test_late_sessions_in_several_loads(spark, small_dir):
     fact = models.build_fact_sessions(models.build_stg_sessions(raw))
     assert rows(spark, kept, "fact_sessions", fact.columns) == Counter(map(str, fact.collect()))
     assert before < fact.count() and len(report) > 5
+
+
+def test_unchanged_sessions_are_not_copied_first(spark, monkeypatch):
+    """Of the changed dates, only the sessions windowed again are stored apart from the fact."""
+    copied = []
+
+    def counted(df, name):
+        table = stable(df, name)
+        if "event_id" in table.columns:
+            copied.append(table.count())
+        return table
+
+    # Made-up sessions of one day: the third was loaded later than the others.
+    raw = spark.sql("""
+        SELECT id AS event_id, user_id, 'Show' AS show_name, 30.0D AS watch_duration_minutes,
+               TIMESTAMP_NTZ '2024-03-20 10:00:00' AS watch_date, 50.0D AS engagement_score, 0.5D AS completion_rate,
+               loaded AS created_at
+        FROM VALUES (1L, 'a', TIMESTAMP_NTZ '2024-03-20 12:00:00'), (2L, 'b', TIMESTAMP_NTZ '2024-03-20 12:00:00'),
+                    (3L, 'c', TIMESTAMP_NTZ '2024-03-26 12:00:00') AS t(id, user_id, loaded)
+    """)
+    monkeypatch.setattr(refresh, "stable", counted)
+    report = refresh_models(raw, work_dir(spark, "kept")).collect()
+    assert [(r.part, r.row_count, r.touched) for r in report if r.model == "fact_sessions"] == [("2024-03-20", 3, 1)]
+    assert copied == [1]

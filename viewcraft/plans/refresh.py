@@ -69,16 +69,18 @@ def refresh_models(raw: DataFrame, model_dir: str, loaded_since=DEFAULT_LOADED_S
         known = touched.withColumnRenamed("user_id", "touched_id")
         changed = (F.col("user_id") == F.col("touched_id")) & (F.col("watch_day") >= F.col("first_day"))
         rest = stored.join(F.broadcast(days), "watch_day", "left_semi").join(known, changed, "left_anti")
-        again = stable(again.unionByName(rest), "changed_days")
+        # Dates are replaced only once all rows are written, so the stored ones can be read meanwhile.
+        again = again.unionByName(rest)
     write_by_date(again, fact_path, "day", keep_others=True)
 
     fact = _stored_fact(spark, fact_path, again)
     fact = spark.createDataFrame([], again.schema) if fact is None else fact
+    counts = fact.join(F.broadcast(days), "watch_day", "left_semi").groupBy("watch_day").agg(F.count("*").alias("row_count"))
+    counts = stable(counts, "changed_day_counts")
     entities = write_entities(fact.select(*FACT_COLUMNS), model_dir, as_of)
     until = raw.agg(F.max("created_at").alias("loaded_until"), ts_lit(as_of).alias("as_of"))
     until.write.mode("append").parquet(loads_path)
 
-    counts = again.groupBy("watch_day").agg(F.count("*").alias("row_count"))
     added = new.groupBy("watch_day").agg(F.count("*").alias("touched"))
     report = counts.join(added, "watch_day", "left").select(
         F.lit("fact_sessions").alias("model"), F.col("watch_day").cast("string").alias("part"), "row_count",
